@@ -16,6 +16,10 @@ corpus (a shared footer) is almost never joined on; candidates also need
 cost is the sum of squared shingle frequencies, fine for small corpora but
 quadratic in common shingles.
 
+``method="auto"`` measures that cost with one aggregate and takes the inverted
+index only while it stays within ``INDEX_ROWS_PER_TOKEN`` join rows per shingle
+occurrence; a corpus with widely shared shingles gets the prefix filter.
+
 **Estimate, pigeonhole blocks.** With ``H`` positions and ``m`` the least
 integer with ``m/H >= t``, a qualifying pair differs in at most ``H - m``
 positions, so among ``H - m + 1`` disjoint blocks at least one is identical.
@@ -86,10 +90,34 @@ def _jaccard_rep_pairs_prefix(reps: DataFrame, t: float, hot_rows: int) -> DataF
     return scored.where(F.col("sim") >= F.lit(t))
 
 
+# The inverted index is used while its join produces at most this many rows
+# per shingle occurrence on average; beyond that the prefix filter is used.
+INDEX_ROWS_PER_TOKEN = 16
+
+
+def index_join_rows(reps: DataFrame) -> tuple[int, int]:
+    """Rows the inverted-index join would produce, and the number of shingle occurrences.
+
+    One aggregate over shingle frequencies; only two numbers reach the driver.
+    """
+    frequency = reps.select(F.explode("shingles").alias("x")).groupBy("x").agg(F.count(F.lit(1)).alias("df"))
+    row = frequency.agg(
+        F.coalesce(F.sum(F.col("df") * (F.col("df") - 1) / 2), F.lit(0)).alias("pairs"),
+        F.coalesce(F.sum("df"), F.lit(0)).alias("tokens"),
+    ).first()
+    return int(row["pairs"]), int(row["tokens"])
+
+
+def choose_method(reps: DataFrame) -> str:
+    """``index`` when the inverted-index join stays near-linear, else ``prefix``."""
+    pairs, tokens = index_join_rows(reps)
+    return "index" if pairs <= INDEX_ROWS_PER_TOKEN * max(tokens, 1) else "prefix"
+
+
 def jaccard_pairs(
     shingled: DataFrame,
     t: float,
-    method: str = "prefix",
+    method: str = "auto",
     families: Families | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
@@ -100,6 +128,8 @@ def jaccard_pairs(
     _check_threshold(t)
     if families is None:
         families = collapse(_sets(shingled), "shingles")
+    if method == "auto":
+        method = choose_method(families.reps)
     if method == "prefix":
         rep_pairs = _jaccard_rep_pairs_prefix(families.reps, t, hot_rows)
     elif method == "index":
@@ -127,7 +157,7 @@ def jaccard_pairs(
 def jaccard_join(
     shingled: DataFrame,
     t: float,
-    method: str = "prefix",
+    method: str = "auto",
     families: Families | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:

@@ -40,16 +40,40 @@ class Families:
     members: DataFrame
 
 
+# Seed of the second fingerprint hash; any constant other than xxhash64's own works.
+_SECOND_SEED = 0x5BD1E995
+
+
+def fingerprint(value: str) -> list:
+    """Columns that identify a value (an array): two 64-bit hashes and its size.
+
+    Two different values agree on all three with probability about 2**-128 per
+    pair, far below any hardware error rate even for 10**10 documents.
+    """
+    return [
+        F.xxhash64(F.col(value)).alias("_h1"),
+        F.xxhash64(F.col(value), F.lit(_SECOND_SEED)).alias("_h2"),
+        F.size(F.col(value)).alias("_len"),
+    ]
+
+
 def collapse(df: DataFrame, value_col: str) -> Families:
-    """Group the documents of ``df`` (``id`` and ``value_col``) by identical value."""
-    grouped = df.groupBy(value_col).agg(
-        F.min("id").alias("_rep"), F.count(F.lit(1)).alias("_n_members")
-    )
-    reps = grouped.select(F.col("_rep").alias("id"), value_col)
-    shared = grouped.where(F.col("_n_members") > 1).select(value_col, "_rep")
-    members = df.select("id", value_col).join(shared, value_col).select(
-        F.col("_rep").alias("rep"), "id"
+    """Group the documents of ``df`` (``id`` and ``value_col``) by identical value.
+
+    Only the fingerprint of each value is shuffled to find families; the values
+    themselves stay where they are, and representatives are kept with an
+    anti-join against the (usually small) set of other members.
+    """
+    keys = ["_h1", "_h2", "_len"]
+    prints = df.select("id", *fingerprint(value_col))
+    shared = (
+        prints.groupBy(*keys)
+        .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("_n_members"))
+        .where(F.col("_n_members") > 1)
     )
+    members = prints.join(shared, keys).select("rep", "id")
+    others = members.where(F.col("id") != F.col("rep")).select("id")
+    reps = df.select("id", value_col).join(others, "id", "left_anti")
     return Families(reps, members)
 
 

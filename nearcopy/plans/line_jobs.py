@@ -10,13 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearcopy.operators.joins import jaccard_join, minhash_join
 from nearcopy.operators.lsh import lsh_buckets
 from nearcopy.operators.report import compare_methods
 from nearcopy.operators.scoring import score_jaccard, score_minhash
 from nearcopy.operators.shingles import drop_short, explode_shingles
 from nearcopy.operators.signatures import signature_positions
-from nearcopy.operators.text import duplicate_ids, line_corpus, quarantine
+from nearcopy.operators.text import duplicate_ids, quarantine
 from nearcopy.plans.corpora import landing_lines, line_documents
 from nearcopy.plans.pipeline import Settings, SimilarityRun
 from nearcopy.sources.workspace import new_folder
@@ -28,7 +27,7 @@ LOOSE = Settings(threshold=0.15, shingle_size=2, num_hashes=20, band_size=3)
 
 def line_run(spark: SparkSession, folder: str, settings: Settings = DEFAULT) -> SimilarityRun:
     """A similarity run over the line corpus."""
-    return SimilarityRun(line_documents(spark, folder), settings, persist=False)
+    return SimilarityRun(line_documents(spark, folder), settings)
 
 
 def parse_line_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -106,12 +105,12 @@ def lsh_join_loose_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_join_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``id_a, id_b, sim``: exact Jaccard of 3-word shingle sets at least 0.8."""
-    return jaccard_join(drop_short(line_documents(spark, folder), 3), 0.8)
+    return line_run(spark, folder).jaccard()
 
 
 def jaccard_join_word_shingles_lines(spark: SparkSession, folder: str) -> DataFrame:
     """``id_a, id_b, sim``: exact Jaccard of single-word sets at least 0.8."""
-    return jaccard_join(drop_short(line_documents(spark, folder), 1), 0.8)
+    return line_run(spark, folder, Settings(shingle_size=1)).jaccard()
 
 
 def minhash_join_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -62,7 +62,7 @@ class SimilarityRun:
         settings: Settings = Settings(),
         hash_funcs: Sequence[HashFunc] | None = None,
         band_hash_funcs: Sequence[BandHash] | None = None,
-        jaccard_method: str = "prefix",
+        jaccard_method: str = "auto",
         signature_method: str = "arrow",
         persist: bool = True,
     ) -> None:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearcopy.operators.components import connected_components
-from nearcopy.operators.joins import jaccard_join
 from nearcopy.operators.shingles import drop_short, explode_shingles
 from nearcopy.operators.signatures import signature_positions
 from nearcopy.plans.corpora import article_documents, shared_documents
@@ -33,22 +32,22 @@ def shingle_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def jaccard_join_articles(spark: SparkSession, folder: str) -> DataFrame:
     """``id_a, id_b, sim``: article pairs with exact Jaccard at least 0.8."""
-    return jaccard_join(drop_short(article_documents(spark, folder), 3), 0.8)
+    return SimilarityRun(article_documents(spark, folder)).jaccard()
 
 
 def minhash_signatures_articles(spark: SparkSession, folder: str) -> DataFrame:
     """``id, position, value``: ``H=100`` signatures of article bodies."""
-    return signature_positions(SimilarityRun(article_documents(spark, folder), persist=False).signatures)
+    return signature_positions(SimilarityRun(article_documents(spark, folder)).signatures)
 
 
 def minhash_join_articles(spark: SparkSession, folder: str) -> DataFrame:
     """``id_a, id_b, sim``: every article pair with signature agreement at least 0.8."""
-    return SimilarityRun(article_documents(spark, folder), persist=False).minhash()
+    return SimilarityRun(article_documents(spark, folder)).minhash()
 
 
 def lsh_join_articles(spark: SparkSession, folder: str) -> DataFrame:
     """``id_a, id_b, sim``: LSH article pairs at ``r=4, t=0.8``."""
-    return SimilarityRun(article_documents(spark, folder), persist=False).lsh()
+    return SimilarityRun(article_documents(spark, folder)).lsh()
 
 
 def export_article_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,14 +114,14 @@ def near_duplicate_components_articles(spark: SparkSession, folder: str) -> Data
 
 def jaccard_join_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``id_a, id_b, sim``: documents at least 80% alike by exact 3-word-shingle Jaccard."""
-    return jaccard_join(drop_short(shared_documents(spark, folder), 3), 0.8)
+    return SimilarityRun(shared_documents(spark, folder)).jaccard()
 
 
 def minhash_signatures_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``id, position, value``: ``H=100`` signatures of the shared documents."""
-    return signature_positions(SimilarityRun(shared_documents(spark, folder), persist=False).signatures)
+    return signature_positions(SimilarityRun(shared_documents(spark, folder)).signatures)
 
 
 def lsh_join_documents(spark: SparkSession, folder: str) -> DataFrame:
     """``id_a, id_b, sim``: LSH pairs of the shared documents at ``r=4, t=0.8``."""
-    return SimilarityRun(shared_documents(spark, folder), persist=False).lsh()
+    return SimilarityRun(shared_documents(spark, folder)).lsh()
