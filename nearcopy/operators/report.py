@@ -44,6 +44,10 @@ def format_report(comparison: DataFrame) -> DataFrame:
     ``pair`` is ``id_a,id_b``; scores are floored to five decimals and printed
     with exactly five, and ``---`` marks a pair a method did not report.
     """
-    cols = [F.coalesce(score_text(F.col(m)), F.lit(MISSING)).alias(m) for m in METHODS]
+    # format_string prints NULL as the text "null", so test for NULL first.
+    cols = [
+        F.when(F.col(m).isNull(), F.lit(MISSING)).otherwise(score_text(F.col(m))).alias(m)
+        for m in METHODS
+    ]
     pair = F.concat_ws(",", F.col("id_a").cast("string"), F.col("id_b").cast("string"))
     return comparison.select(pair.alias("pair"), *cols).orderBy("pair")
