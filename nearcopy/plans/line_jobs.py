@@ -20,6 +20,65 @@ from nearcopy.plans.corpora import landing_lines, line_documents
 from nearcopy.plans.pipeline import Settings, SimilarityRun
 from nearcopy.sources.workspace import new_folder
 
+# Reference SQL (DuckDB dialect) over a view named article_lines: the line corpus.
+LINE_CORPUS_SQL = """
+WITH used AS (
+    SELECT *, list_filter(string_split(value, ' '), lambda x: x <> '') AS tokens
+    FROM article_lines
+    WHERE value IS NOT NULL AND contains(value, ' ')
+), ranked AS (
+    SELECT tokens[1] AS id, tokens[2:] AS words,
+           row_number() OVER (PARTITION BY tokens[1]
+                              ORDER BY ingested_at DESC, batch_id DESC, path DESC, line_no DESC) AS rn
+    FROM used
+    WHERE len(tokens) > 0
+)
+SELECT id, CAST(len(words) AS INTEGER) AS n_words, words FROM ranked WHERE rn = 1
+"""
+
+# Reference SQL: ids on more than one landing line, with line and distinct-text counts.
+DUPLICATE_IDS_SQL = """
+WITH used AS (
+    SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS tokens
+    FROM article_lines
+    WHERE value IS NOT NULL AND contains(value, ' ')
+)
+SELECT tokens[1] AS id, COUNT(*) AS n_rows, COUNT(DISTINCT tokens[2:]) AS n_texts
+FROM used
+WHERE len(tokens) > 0
+GROUP BY tokens[1]
+HAVING COUNT(*) > 1
+"""
+
+# Reference SQL: rejected landing lines with the first reason that applies.
+QUARANTINE_SQL = """
+WITH lines AS (
+    SELECT DISTINCT path, batch_id, line_no, value, ingested_at FROM article_lines
+), tokenized AS (
+    SELECT *,
+           CASE WHEN value IS NOT NULL AND contains(value, ' ')
+                THEN list_filter(string_split(value, ' '), lambda x: x <> '') END AS tokens
+    FROM lines
+), early AS (
+    SELECT path, batch_id, line_no,
+           CASE WHEN value IS NULL THEN 'null'
+                WHEN NOT contains(value, ' ') THEN 'no_delimiter'
+                WHEN len(tokens) = 0 THEN 'no_tokens' END AS reason
+    FROM tokenized
+), ranked AS (
+    SELECT path, batch_id, line_no, len(tokens) - 1 AS n_words,
+           row_number() OVER (PARTITION BY tokens[1]
+                              ORDER BY ingested_at DESC, batch_id DESC, path DESC, line_no DESC) AS rn
+    FROM tokenized
+    WHERE tokens IS NOT NULL AND len(tokens) > 0
+)
+SELECT path, batch_id, line_no, reason FROM early WHERE reason IS NOT NULL
+UNION ALL
+SELECT path, batch_id, line_no, CASE WHEN rn > 1 THEN 'superseded' ELSE 'short' END AS reason
+FROM ranked
+WHERE rn > 1 OR n_words < 3
+"""
+
 DEFAULT = Settings()
 # The loose setting, where the three methods disagree and the last band is short.
 LOOSE = Settings(threshold=0.15, shingle_size=2, num_hashes=20, band_size=3)

@@ -20,6 +20,22 @@ from nearcopy.sources.tables import read_table
 from nearcopy.sources.workspace import new_folder
 
 
+# Reference SQL (DuckDB dialect) over a view named articles: table-form words.
+ARTICLE_WORDS_SQL = """
+SELECT CAST(article_id AS VARCHAR) AS id, CAST(len(words) AS INTEGER) AS n_words, words
+FROM (
+    SELECT article_id, list_filter(string_split(coalesce(body, ''), ' '), lambda x: x <> '') AS words
+    FROM articles
+)
+"""
+
+# Reference SQL: articles as one '<id> <text>' line each, line breaks turned into spaces.
+ARTICLE_LINES_SQL = """
+SELECT CAST(article_id AS VARCHAR) || ' ' || regexp_replace(coalesce(body, ''), '\r\n|\r|\n', ' ', 'g') AS value
+FROM articles
+"""
+
+
 def tokenize_articles(spark: SparkSession, folder: str) -> DataFrame:
     """``id, n_words, words`` of every article body."""
     return article_documents(spark, folder)
