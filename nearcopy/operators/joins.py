@@ -141,7 +141,7 @@ def jaccard_pairs(
         return across
     sizes = families.reps.select(F.col("id").alias("rep"), F.size("shingles").alias("_n"))
     within = (
-        self_pairs(families.members, ["rep"], hot_rows=hot_rows)
+        self_pairs(families.shared_members, ["rep"], hot_rows=hot_rows)
         .join(sizes, "rep")
         .select(
             "id_a",

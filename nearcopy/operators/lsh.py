@@ -97,7 +97,7 @@ def candidate_pairs(
         families = signature_families(signatures)
     bands = band_keys(families.reps, band_size, num_hashes, band_hash_funcs)
     return expand(lsh_candidates(bands, hot_rows), families, within_sim=None).unionByName(
-        self_pairs(families.members, ["rep"], hot_rows=hot_rows).select("id_a", "id_b")
+        self_pairs(families.shared_members, ["rep"], hot_rows=hot_rows).select("id_a", "id_b")
     )
 
 

@@ -7,7 +7,9 @@ Two tools shared by every similarity join:
   copy family of ``F`` documents then costs one row in the candidate joins
   instead of ``F`` rows in every key it touches. Pairs found between
   representatives are expanded back to members afterwards, and members of one
-  family pair with each other at similarity 1.
+  family pair with each other at similarity 1. Expansion uses inner joins
+  against a member row for every document, so adaptive execution can split a
+  huge family on either side of the join.
 * **Salted self-pairs.** Rows sharing a key are paired with an equi-join on the
   key. A key with more than ``hot_rows`` rows is split into ``g`` chunks by a
   hash of the id; each row is copied once per chunk, keyed by the chunk pair,
@@ -32,13 +34,19 @@ DEFAULT_HOT_ROWS = 2048
 class Families:
     """Documents grouped by identical value.
 
-    ``reps`` has ``id`` (the smallest member id) and the value column; ``members``
-    has ``rep, id`` for every member of a family with two or more documents.
+    ``reps`` has ``id`` (the smallest member id) and the value column.
+    ``members`` has ``rep, id, shared`` for every document (a document alone
+    in its family is its own ``rep``); ``shared`` marks families of two or more.
     """
 
     reps: DataFrame
     members: DataFrame
 
+    @property
+    def shared_members(self) -> DataFrame:
+        """``rep, id`` of the documents in families of two or more."""
+        return self.members.where(F.col("shared")).select("rep", "id")
+
 
 # Seed of the second fingerprint hash; any constant other than xxhash64's own works.
 _SECOND_SEED = 0x5BD1E995
@@ -71,7 +79,9 @@ def collapse(df: DataFrame, value_col: str) -> Families:
         .agg(F.min("id").alias("rep"), F.count(F.lit(1)).alias("_n_members"))
         .where(F.col("_n_members") > 1)
     )
-    members = prints.join(shared, keys).select("rep", "id")
+    members = prints.join(shared, keys, "left").select(
+        F.coalesce(F.col("rep"), F.col("id")).alias("rep"), "id", F.col("rep").isNotNull().alias("shared")
+    )
     others = members.where(F.col("id") != F.col("rep")).select("id")
     reps = df.select("id", value_col).join(others, "id", "left_anti")
     return Families(reps, members)
@@ -130,16 +140,11 @@ def expand(rep_pairs: DataFrame, families: Families, within_sim: float | None =
     Output pairs are ordered ``id_a < id_b``.
     """
     extra = [c for c in rep_pairs.columns if c not in ("id_a", "id_b")]
-    left = families.members.select(F.col("rep").alias("id_a"), F.col("id").alias("_xa"))
-    right = families.members.select(F.col("rep").alias("id_b"), F.col("id").alias("_xb"))
+    left = families.members.select(F.col("rep").alias("id_a"), F.col("id").alias("_x"))
+    right = families.members.select(F.col("rep").alias("id_b"), F.col("id").alias("_y"))
     across = (
-        rep_pairs.join(left, "id_a", "left")
-        .join(right, "id_b", "left")
-        .select(
-            F.coalesce("_xa", "id_a").alias("_x"),
-            F.coalesce("_xb", "id_b").alias("_y"),
-            *extra,
-        )
+        rep_pairs.join(left, "id_a")
+        .join(right, "id_b")
         .select(
             F.least("_x", "_y").alias("id_a"),
             F.greatest("_x", "_y").alias("id_b"),
@@ -150,7 +155,7 @@ def expand(rep_pairs: DataFrame, families: Families, within_sim: float | None =
         return across
     if extra != ["sim"]:
         raise ValueError("pairs inside a family can only carry a sim column")
-    within = self_pairs(families.members, ["rep"]).select(
+    within = self_pairs(families.shared_members, ["rep"]).select(
         "id_a", "id_b", F.lit(float(within_sim)).alias("sim")
     )
     return across.unionByName(within)

@@ -107,7 +107,7 @@ def shared_band_counts(spark: SparkSession, folder: str) -> DataFrame:
     bands = band_keys(families.reps, run.settings.band_size, run.num_hashes)
     counted = shared_buckets(bands).groupBy("id_a", "id_b").agg(F.count(F.lit(1)).cast("int").alias("n_bands"))
     across = expand(counted, families, within_sim=None)
-    within = self_pairs(families.members, ["rep"]).select(
+    within = self_pairs(families.shared_members, ["rep"]).select(
         "id_a", "id_b", F.lit(run.settings.n_bands).cast("int").alias("n_bands")
     )
     return across.unionByName(within)
