@@ -47,13 +47,23 @@ def _check_threshold(t: float) -> None:
 
 
 def _sets(shingled: DataFrame) -> DataFrame:
+    """Documents with a non-empty shingle set.
+
+    Sets keep their text order: collapsing identical values is only a saving,
+    so copies in the same order (the common case) are enough to merge.
+    """
     valid = shingled.where(F.coalesce(F.size("shingles"), F.lit(0)) > 0)
-    return valid.select("id", F.array_sort("shingles").alias("shingles"))
+    return valid.select("id", "shingles")
+
+
+def _size_ratio_ok(t: float):
+    # Jaccard never exceeds min(|A|,|B|) / max(|A|,|B|), and rounding keeps that order.
+    return F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= F.lit(t)
 
 
 def _jaccard_rep_pairs_index(reps: DataFrame, t: float, hot_rows: int) -> DataFrame:
     tokens = reps.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("x"))
-    shared = self_pairs(tokens, ["x"], carry=["n"], hot_rows=hot_rows)
+    shared = self_pairs(tokens, ["x"], carry=["n"], hot_rows=hot_rows).where(_size_ratio_ok(t))
     counted = shared.groupBy("id_a", "id_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("inter"))
     union = F.col("n_a") + F.col("n_b") - F.col("inter")
     return counted.select(
@@ -77,8 +87,7 @@ def _jaccard_rep_pairs_prefix(reps: DataFrame, t: float, hot_rows: int) -> DataF
     )
     prefixes = ranked.where(F.col("_rank") <= prefix_length(F.col("n"), t)).select("id", "n", "x")
     shared = self_pairs(prefixes, ["x"], carry=["n"], hot_rows=hot_rows)
-    size_ratio = F.least("n_a", "n_b") / F.greatest("n_a", "n_b")
-    candidates = shared.where(size_ratio >= F.lit(t)).select("id_a", "id_b").distinct()
+    candidates = shared.where(_size_ratio_ok(t)).select("id_a", "id_b").distinct()
     sides = attach_sides(candidates, reps, "shingles")
     inter = F.size(F.array_intersect("shingles_a", "shingles_b"))
     scored = sides.select(
