@@ -9,6 +9,7 @@ runs. The shared frames are persisted because every method reads them;
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -86,9 +87,26 @@ class SimilarityRun:
         families.reps = self._keep(families.reps, persist)
         families.members = self._keep(families.members, persist)
         self.families = families
-        self._set_families = None
+        self._shared: dict = {}
         self._persist = persist
 
+    def with_settings(self, settings: Settings) -> "SimilarityRun":
+        """The same shingles, signatures and families under another threshold, band size or method choice.
+
+        ``shingle_size``, ``num_hashes`` and ``seed`` must be unchanged. The
+        cached frames stay owned by this run, which ``release()`` frees.
+        """
+        same = (settings.shingle_size, settings.num_hashes, settings.seed) == (
+            self.settings.shingle_size,
+            self.settings.num_hashes,
+            self.settings.seed,
+        )
+        if not same:
+            raise ValueError("a shared run needs the same shingle size, hash count and seed")
+        other = copy.copy(self)
+        other.settings = settings
+        return other
+
     def _keep(self, df: DataFrame, persist: bool) -> DataFrame:
         if persist:
             df = df.persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,12 +115,12 @@ class SimilarityRun:
 
     def set_families(self):
         """Families of documents with identical shingle sets."""
-        if self._set_families is None:
+        if "set_families" not in self._shared:
             fams = collapse(_sets(self.shingled), "shingles")
             fams.reps = self._keep(fams.reps, self._persist)
             fams.members = self._keep(fams.members, self._persist)
-            self._set_families = fams
-        return self._set_families
+            self._shared["set_families"] = fams
+        return self._shared["set_families"]
 
     def jaccard_detail(self) -> DataFrame:
         """Exact Jaccard pairs with intersection and union sizes."""

@@ -140,3 +140,17 @@ def test_string_order_of_ids(spark):
     docs = {"9": ["same", "words", "here"], "10": ["same", "words", "here"], "t980": ["x", "y", "z"], "t2023": ["x", "y", "z"]}
     pairs = as_dict(jaccard_join(drop_short(frame(spark, docs), 3), 0.8))
     assert pairs == {("10", "9"): 1.0, ("t2023", "t980"): 1.0}
+
+
+def test_large_copy_family_with_tiny_chunks(spark):
+    """A copy family far larger than the salting chunk, plus near copies and strangers."""
+    docs = {f"c{i:03d}": ["shared", "footer", "text", "here", "again"] for i in range(40)}
+    docs.update({f"n{i:02d}": ["shared", "footer", "text", "here", f"v{i}"] for i in range(10)})
+    docs.update({f"s{i:02d}": [f"u{i}", "x", "y", "z"] for i in range(5)})
+    model = Model(docs, 2, 20, 3)
+    shingled = drop_short(frame(spark, docs), 2).select("id", "shingles")
+    for method in ("index", "prefix"):
+        assert as_dict(jaccard_join(shingled, 0.5, method=method, hot_rows=3)) == model.jaccard(0.5)
+    signatures = minhash_signatures(shingled, 20)
+    assert as_dict(minhash_join(signatures, 0.5, 20, hot_rows=3)) == model.minhash(0.5)
+    assert as_dict(lsh_join(signatures, 3, 0.5, 20, hot_rows=3)) == model.lsh(0.5)
