@@ -142,3 +142,41 @@ class Model:
             if sim >= t:
                 out[(x, y)] = sim
         return out
+
+
+def kept_lines(rows, delimiter: str = " ") -> dict[str, tuple]:
+    """id -> ((ingested_at, batch_id, path, line_no), words) of each id's winning line."""
+    best: dict[str, tuple] = {}
+    for row in rows:
+        parsed = parse_line(row["value"], delimiter)
+        if parsed is None:
+            continue
+        key = (row["ingested_at"], row["batch_id"], row["path"], row["line_no"])
+        if parsed[0] not in best or key > best[parsed[0]][0]:
+            best[parsed[0]] = (key, parsed[1])
+    return best
+
+
+def components(pairs) -> dict[str, tuple[str, int]]:
+    """Union-find over pairs: id -> (smallest id of its component, component size)."""
+    parent: dict[str, str] = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        ra, rb = find(a), find(b)
+        if ra != rb:
+            parent[max(ra, rb, key=str.encode)] = min(ra, rb, key=str.encode)
+    groups: dict[str, list[str]] = {}
+    for x in list(parent):
+        groups.setdefault(find(x), []).append(x)
+    out = {}
+    for members in groups.values():
+        low = min(members, key=str.encode)
+        for m in members:
+            out[m] = (low, len(members))
+    return out

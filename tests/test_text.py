@@ -85,3 +85,9 @@ def test_shingle_size_must_be_positive(spark):
     df = spark.createDataFrame([("a", "x y")], "id string, text string")
     with pytest.raises(ValueError):
         drop_short(tokenize(df, "id", "text"), 0)
+
+
+def test_tab_delimiter_keeps_spaces_inside_words(spark):
+    lines = landing(spark, ["t1\tone two\tthree", "t2 only spaces here", "t3\t\tfour"])
+    docs = {r["id"]: r["words"] for r in line_corpus(lines, delimiter="\t").collect()}
+    assert docs == {"t1": ["one two", "three"], "t3": ["four"]}
