@@ -18,7 +18,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
     large scans pay no extra shuffle.
     """
     spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = spark.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without an RDD view (Spark Connect) keep the input splits
+        return df
+    if splits >= cores:
         return df
     return df.repartition(cores, key)
