@@ -23,6 +23,7 @@ from nearcopy.operators.scoring import score_jaccard, score_minhash
 from nearcopy.operators.shingles import drop_short, explode_shingles, shingle, shingle_texts
 from nearcopy.operators.signatures import minhash_signatures, signature_positions
 from nearcopy.operators.text import (
+    check_unique_ids,
     duplicate_ids,
     keep_latest,
     line_corpus,
@@ -37,6 +38,7 @@ __all__ = [
     "band_count",
     "band_keys",
     "candidate_pairs",
+    "check_unique_ids",
     "collapse",
     "compare_methods",
     "connected_components",

@@ -195,3 +195,16 @@ def duplicate_ids(lines: DataFrame, delimiter: str = " ") -> DataFrame:
         .agg(F.sum("_n").cast("long").alias("n_rows"), F.count(F.lit(1)).cast("long").alias("n_texts"))
         .where(F.col("n_rows") > 1)
     )
+
+
+def check_unique_ids(docs: DataFrame) -> DataFrame:
+    """Fail if any ``id`` occurs twice; return ``docs`` unchanged otherwise.
+
+    Every pair job assumes one row per id. The check is one grouped count whose
+    result stops at the first repeated id.
+    """
+    repeated = docs.groupBy("id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    found = repeated.select("id").limit(1).collect()
+    if found:
+        raise ValueError(f"document id {found[0]['id']!r} occurs more than once")
+    return docs

@@ -24,6 +24,7 @@ from nearcopy.operators.pairs import collapse
 from nearcopy.operators.report import compare_methods, format_report
 from nearcopy.operators.shingles import drop_short
 from nearcopy.operators.signatures import HashFunc, minhash_signatures
+from nearcopy.operators.text import check_unique_ids
 
 
 @dataclass(frozen=True)
@@ -52,9 +53,10 @@ class Settings:
 class SimilarityRun:
     """Shared frames and the three methods for one corpus and one parameter set.
 
-    ``docs`` has ``id, n_words, words``. ``hash_funcs`` (one ``Column -> Column``
-    per signature position) and ``band_hash_funcs`` (one per band) replace the
-    built-in hash families.
+    ``docs`` has ``id, n_words, words``, one row per id; ``check_ids=True``
+    verifies that first. ``hash_funcs`` (one ``Column -> Column`` per signature
+    position) and ``band_hash_funcs`` (one per band) replace the built-in hash
+    families.
     """
 
     def __init__(
@@ -66,7 +68,10 @@ class SimilarityRun:
         jaccard_method: str = "auto",
         signature_method: str = "arrow",
         persist: bool = True,
+        check_ids: bool = False,
     ) -> None:
+        if check_ids:
+            check_unique_ids(docs)
         self.settings = settings
         self.hash_funcs = list(hash_funcs) if hash_funcs is not None else None
         self.band_hash_funcs = band_hash_funcs

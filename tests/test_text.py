@@ -91,3 +91,13 @@ def test_tab_delimiter_keeps_spaces_inside_words(spark):
     lines = landing(spark, ["t1\tone two\tthree", "t2 only spaces here", "t3\t\tfour"])
     docs = {r["id"]: r["words"] for r in line_corpus(lines, delimiter="\t").collect()}
     assert docs == {"t1": ["one two", "three"], "t3": ["four"]}
+
+
+def test_unique_id_check(spark):
+    from nearcopy.operators import check_unique_ids, tokenize
+
+    ok = tokenize(spark.createDataFrame([("a", "x y z"), ("b", "x y z")], "k string, t string"), "k", "t")
+    assert check_unique_ids(ok) is ok
+    twice = tokenize(spark.createDataFrame([("a", "x y z"), ("a", "q r s")], "k string, t string"), "k", "t")
+    with pytest.raises(ValueError, match="more than once"):
+        check_unique_ids(twice)
