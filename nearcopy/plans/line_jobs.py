@@ -20,7 +20,7 @@ from nearcopy.plans.corpora import landing_lines, line_documents
 from nearcopy.plans.pipeline import Settings, SimilarityRun
 from nearcopy.sources.workspace import new_folder
 
-# Reference SQL (DuckDB dialect) over a view named article_lines: the line corpus.
+# The same result as plain SQL (DuckDB dialect) over a view named article_lines: the line corpus.
 LINE_CORPUS_SQL = """
 WITH used AS (
     SELECT *, list_filter(string_split(value, ' '), lambda x: x <> '') AS tokens
@@ -36,7 +36,7 @@ WITH used AS (
 SELECT id, CAST(len(words) AS INTEGER) AS n_words, words FROM ranked WHERE rn = 1
 """
 
-# Reference SQL: ids on more than one landing line, with line and distinct-text counts.
+# The same result as plain SQL: ids on more than one landing line, with line and distinct-text counts.
 DUPLICATE_IDS_SQL = """
 WITH used AS (
     SELECT list_filter(string_split(value, ' '), lambda x: x <> '') AS tokens
@@ -50,7 +50,7 @@ GROUP BY tokens[1]
 HAVING COUNT(*) > 1
 """
 
-# Reference SQL: rejected landing lines with the first reason that applies.
+# The same result as plain SQL: rejected landing lines with the first reason that applies.
 QUARANTINE_SQL = """
 WITH lines AS (
     SELECT DISTINCT path, batch_id, line_no, value, ingested_at FROM article_lines

@@ -20,7 +20,7 @@ from nearcopy.sources.tables import read_table
 from nearcopy.sources.workspace import new_folder
 
 
-# Reference SQL (DuckDB dialect) over a view named articles: table-form words.
+# The same result as plain SQL (DuckDB dialect) over a view named articles: table-form words.
 ARTICLE_WORDS_SQL = """
 SELECT CAST(article_id AS VARCHAR) AS id, CAST(len(words) AS INTEGER) AS n_words, words
 FROM (
@@ -29,7 +29,7 @@ FROM (
 )
 """
 
-# Reference SQL: articles as one '<id> <text>' line each, line breaks turned into spaces.
+# The same result as plain SQL: articles as one '<id> <text>' line each, line breaks turned into spaces.
 ARTICLE_LINES_SQL = """
 SELECT CAST(article_id AS VARCHAR) || ' ' || regexp_replace(coalesce(body, ''), '\r\n|\r|\n', ' ', 'g') AS value
 FROM articles

@@ -22,7 +22,7 @@ def normal(rows):
 
 @pytest.mark.parametrize("scale", ["sf0.01"])
 @pytest.mark.parametrize("name,sql,job", CASES, ids=[c[0] for c in CASES])
-def test_job_equals_reference_sql(spark, data_dir, scale, name, sql, job):
+def test_job_equals_its_sql(spark, data_dir, scale, name, sql, job):
     folder = os.path.join(data_dir, scale)
     con = duckdb.connect()
     for table in ("article_lines", "articles"):
