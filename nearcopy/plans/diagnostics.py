@@ -37,10 +37,18 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
     copies = per_text.agg(
         F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).cast("long").alias("n_identical_texts")
     )
-    # Each part is a single-row aggregate; they are put side by side on a constant key.
-    one = F.lit(1).alias("_row")
-    joined = per_doc.select(one, "*").join(spread.select(one, "*"), "_row").join(copies.select(one, "*"), "_row")
-    return joined.drop("_row")
+    # The parts have different grains; each one-row aggregate is turned into
+    # (metric, value) rows and the union is folded back into one row.
+    parts = [per_doc, spread, copies]
+    metrics = [name for part in parts for name in part.columns]
+    tall = None
+    for part in parts:
+        rows = part.select(
+            F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("long").alias("value")) for c in part.columns]))
+        )
+        tall = rows if tall is None else tall.unionByName(rows)
+    folded = tall.agg(*[F.max(F.when(F.col("metric") == m, F.col("value"))).alias(m) for m in metrics])
+    return folded.select(*[F.col(m).cast("int" if m == "max_words" else "long").alias(m) for m in metrics])
 
 
 def _bucket_sizes(spark: SparkSession, folder: str) -> DataFrame:
