@@ -21,3 +21,11 @@ def test_joins_have_no_cartesian_product(spark, data_dir):
 def test_scan_reads_only_needed_columns(spark, data_dir):
     plan = physical(shared_documents(spark, os.path.join(data_dir, "sf0.001")))
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_line_filter_reaches_the_scan(spark, data_dir):
+    from nearcopy.plans.corpora import line_documents
+
+    plan = physical(line_documents(spark, os.path.join(data_dir, "sf0.001")))
+    assert "StringContains(value, )" in plan
+    assert "PartialAggregate" in plan or plan.count("Aggregate") >= 2
