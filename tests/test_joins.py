@@ -154,3 +154,18 @@ def test_large_copy_family_with_tiny_chunks(spark):
     signatures = minhash_signatures(shingled, 20)
     assert as_dict(minhash_join(signatures, 0.5, 20, hot_rows=3)) == model.minhash(0.5)
     assert as_dict(lsh_join(signatures, 3, 0.5, 20, hot_rows=3)) == model.lsh(0.5)
+
+
+@pytest.mark.parametrize("partitions,ansi", [(1, "true"), (7, "false")])
+def test_results_do_not_depend_on_partitioning_or_ansi(spark, partitions, ansi):
+    docs = corpus(11)
+    model = Model(docs, 3, 100, 4)
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        shingled = drop_short(frame(spark, docs).repartition(partitions), 3).select("id", "shingles")
+        assert as_dict(jaccard_join(shingled, 0.6)) == model.jaccard(0.6)
+        signatures = minhash_signatures(shingled, 100)
+        assert as_dict(minhash_join(signatures, 0.6, 100)) == model.minhash(0.6)
+        assert as_dict(lsh_join(signatures, 4, 0.6, 100)) == model.lsh(0.6)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
