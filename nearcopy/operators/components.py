@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 
 from nearcopy.sources.workspace import checkpoint_dir
 
-# Upper bound on rounds; the algorithm converges far sooner on real graphs.
-MAX_ROUNDS = 64
-
 
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
@@ -45,6 +42,11 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(own).distinct()
 
 
+def _digest(edges: DataFrame) -> tuple:
+    """Number and order-free hash of a set of edges; equal when a round changed nothing."""
+    return tuple(edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(u, v))"), F.expr("bit_xor(xxhash64(v, u))")).first())
+
+
 def connected_components(pairs: DataFrame) -> DataFrame:
     """``id, component, size`` for every node of a component of two or more nodes.
 
@@ -56,14 +58,10 @@ def connected_components(pairs: DataFrame) -> DataFrame:
         F.col("u") != F.col("v")
     )
     edges = edges.distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        star = _small_star(_large_star(edges)).checkpoint()
-        changed = star.exceptAll(edges).limit(1).count() + edges.exceptAll(star).limit(1).count()
-        edges = star
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
+    before, now = None, _digest(edges)
+    while now != before:
+        edges = _small_star(_large_star(edges)).checkpoint()
+        before, now = now, _digest(edges)
     labels = edges.select(F.col("u").alias("id"), F.col("v").alias("component"))
     roots = labels.select(F.col("component").alias("id"), "component").distinct()
     nodes = labels.unionByName(roots)
