@@ -9,6 +9,7 @@ last return the columns of ``documents``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from nearcopy.llm.jaccard_join import keep_one_of_each
 from nearcopy.llm.mixing import mixed_rows
@@ -31,7 +32,7 @@ def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def shared_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut out passages that an earlier document already has."""
-    return without_repeats(docs)
+    return without_repeats(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

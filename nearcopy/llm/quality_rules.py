@@ -112,7 +112,10 @@ def measure(docs: DataFrame, text_col: str = "text") -> DataFrame:
         lambda s, i: F.struct((s["n"] + F.least(F.lit(WINDOW), i - s["last"])).alias("n"), i.alias("last")),
         lambda s: s["n"],
     )
-    return repeats.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0).cast("long"))).drop("windows", "sorted", "starts")
+    # The always true condition on the partition keeps the optimizer from moving a caller's filter below this
+    # point, where it would repeat the whole calculation for every mention of a measurement.
+    once = F.when(F.spark_partition_id() >= 0, F.coalesce(covered, F.lit(0).cast("long"))).otherwise(0)
+    return repeats.withColumn("n_repeat_words", once).drop("windows", "sorted", "starts")
 
 
 def quality_ledger(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -10,6 +10,7 @@ from nearcopy.llm.mixing import mix
 from nearcopy.llm.packing import pack
 from nearcopy.llm.passages import repeated_passages
 from nearcopy.llm.quality_rules import passes, quality_ledger
+from nearcopy.llm.quality_votes import quality_scores
 from nearcopy.llm.top_k import top_k
 from nearcopy.sources.tables import read_table
 
@@ -65,3 +66,9 @@ def repeated_document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that resembles an earlier one, with the one it repeats."""
     found = repeated_passages(read_table(spark, folder, "documents"))
     return found.withColumnsRenamed({"id": "doc_id", "of_id": "of_doc_id"})
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's quality score, learned from the labelled documents that are not held out."""
+    scores = quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return scores.select(F.col("id").alias("doc_id"), "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
