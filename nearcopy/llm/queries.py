@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearcopy.llm.jaccard_join import near_duplicates
+from nearcopy.llm.main_text import main_texts
 from nearcopy.llm.mixing import mix
 from nearcopy.llm.packing import pack
 from nearcopy.llm.passages import repeated_passages
 from nearcopy.llm.quality_rules import passes, quality_ledger
 from nearcopy.llm.quality_votes import quality_scores
+from nearcopy.llm.repeated_bytes import without_repeated_bytes
 from nearcopy.llm.top_k import top_k
 from nearcopy.sources.tables import read_table
 
@@ -72,3 +74,22 @@ def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality score, learned from the labelled documents that are not held out."""
     scores = quality_scores(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     return scores.select(F.col("id").alias("doc_id"), "held_out", "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page and its length in characters."""
+    texts = main_texts(read_table(spark, folder, "pages"))
+    return texts.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What stays of every document when all 200-byte strings that occur twice are removed."""
+    kept = without_repeated_bytes(read_table(spark, folder, "documents"))
+    removed = F.aggregate(F.zip_with("ends", "starts", lambda e, s: e - s), F.lit(0).cast("long"), lambda a, b: a + b)
+    return kept.select(
+        F.col("id").alias("doc_id"),
+        (F.octet_length("kept") + removed).alias("n_bytes"),
+        removed.alias("n_removed"),
+        F.size("starts").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
