@@ -202,9 +202,10 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     occurrences count. All strings are judged on the texts as given, so no copy
     stays. One row per document: ``id``, ``kept`` (the remaining bytes), and
     ``starts`` and ``ends`` of the removed stretches. NULL counts as empty. Ids
-    must be unique.
+    must be unique; rows without one are left out.
     """
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    # Both joins below read the texts by id; with one and the same filter they share one shuffle.
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).where("id is not null")
     settled = (
         texts.mapInArrow(_run_finder, RUNS)
         .repartition("gram")
