@@ -17,6 +17,8 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +43,7 @@ PIECES = "id long, start long, length long, ids binary, example_tokens long, los
 # Examples waiting to be placed, and tokens they may hold together, per task.
 POOL_EXAMPLES, POOL_TOKENS = 2048, 4_000_000
 # Text read into one tokenizer call, and distinct words whose ids are remembered.
-SLICE_BYTES, REMEMBERED_WORDS = 4 << 20, 300_000
+SLICE_BYTES, REMEMBERED_WORDS = 4 << 20, 1_000_000
 
 
 class WordTokenizer:
@@ -73,10 +75,10 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch(new, add_special_tokens=False)]
+            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
             self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.ids = np.concatenate([self.ids, *(np.asarray(e, np.uint32) for e in encoded)])
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         places = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         lengths = self.starts[places + 1] - self.starts[places]
@@ -85,6 +87,12 @@ class WordTokenizer:
         return ids, ends[bounds - bounds[0]]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; the words it knows outlive a task."""
+    return WordTokenizer(path)
+
+
 class Packer:
     """Packs examples that arrive one by one; ``rows`` collects the placed pieces."""
 
@@ -178,7 +186,7 @@ def pack(
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(path)
+        tokenizer = word_tokenizer(path)
         packer = Packer(limits, split, TaskContext.get().partitionId() << 33)
         for batch in batches:
             for part in slices(batch, 1, SLICE_BYTES):
