@@ -57,12 +57,13 @@ _SECOND_SEED = 0x5BD1E995
 def fingerprint(value: str) -> list:
     """Columns that identify a value (an array): two 64-bit hashes and its size.
 
-    Two different values agree on all three with probability about 2**-128 per
-    pair, far below any hardware error rate even for 10**10 documents.
+    The second hash takes its seed before the value: hashing folds its arguments
+    in order, so a seed behind the value would only rehash the first result. Two
+    different values agree on all three with probability about 2**-128 per pair.
     """
     return [
         F.xxhash64(F.col(value)).alias("_h1"),
-        F.xxhash64(F.col(value), F.lit(_SECOND_SEED)).alias("_h2"),
+        F.xxhash64(F.lit(_SECOND_SEED), F.col(value)).alias("_h2"),
         F.size(F.col(value)).alias("_len"),
     ]
 

@@ -59,7 +59,8 @@ def drop_short(docs: DataFrame, k: int) -> DataFrame:
 
 def explode_shingles(shingled: DataFrame) -> DataFrame:
     """One row per document and distinct shingle: ``id, shingle``."""
-    return shingled.select("id", F.explode("shingles").alias("shingle"))
+    # The outer form adds no filter on the array, which would hash every shingle again.
+    return shingled.select("id", F.explode_outer("shingles").alias("shingle")).where(F.col("shingle").isNotNull())
 
 
 def shingle_texts(docs: DataFrame, k: int) -> DataFrame:

@@ -7,14 +7,17 @@ be planned before a large run.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from nearcopy.functions.hashing import hash_coefficients
 from nearcopy.operators.lsh import band_keys, lsh_buckets, shared_buckets
 from nearcopy.operators.pairs import expand, self_pairs
 from nearcopy.operators.shingles import drop_short, explode_shingles, shingle_texts
 from nearcopy.plans.corpora import line_documents
 from nearcopy.plans.line_jobs import line_run
+from nearcopy.sources.tables import read_table
 
 
 def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,3 +122,16 @@ def shared_band_counts(spark: SparkSession, folder: str) -> DataFrame:
         "id_a", "id_b", F.lit(run.settings.n_bands).cast("int").alias("n_bands")
     )
     return across.unionByName(within)
+
+
+def stored_hash_coefficients(spark: SparkSession, folder: str) -> DataFrame:
+    """``hash_count, position, a, b``: the signature hash functions of every signature length in the run settings."""
+    lengths = read_table(spark, folder, "run_settings").where("hash_count > 0").select("hash_count").distinct()
+
+    def coefficients(batches):
+        for frame in batches:
+            for count in frame["hash_count"].tolist():
+                a, b = hash_coefficients(count)
+                yield pd.DataFrame({"hash_count": count, "position": range(count), "a": a, "b": b})
+
+    return lengths.mapInPandas(coefficients, "hash_count int, position int, a bigint, b bigint")

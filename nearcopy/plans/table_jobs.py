@@ -117,6 +117,29 @@ def cross_site_pairs(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def site_copy_flows(spark: SparkSession, folder: str) -> DataFrame:
+    """Who republishes whom: per source and copying site, the distinct articles copied and their sources.
+
+    A near-copy pair points from the earlier published article to the later one;
+    pairs without two different publication times have no direction.
+    """
+    published = read_table(spark, folder, "articles").select(F.col("article_id").cast("string").alias("id"), "published_at")
+    first = published.select(F.col("id").alias("id_a"), F.col("published_at").alias("at_a"))
+    second = published.select(F.col("id").alias("id_b"), F.col("published_at").alias("at_b"))
+    pairs = cross_site_pairs(spark, folder).join(first, "id_a").join(second, "id_b").where("at_a <> at_b")
+    forward = F.col("at_a") < F.col("at_b")
+    return (
+        pairs.select(
+            F.when(forward, F.col("site_a")).otherwise(F.col("site_b")).alias("source_site"),
+            F.when(forward, F.col("site_b")).otherwise(F.col("site_a")).alias("copy_site"),
+            F.when(forward, F.col("id_b")).otherwise(F.col("id_a")).alias("copy"),
+            F.when(forward, F.col("id_a")).otherwise(F.col("id_b")).alias("source"),
+        )
+        .groupBy("source_site", "copy_site")
+        .agg(F.countDistinct("copy").alias("n_copies"), F.countDistinct("source").alias("n_sources"))
+    )
+
+
 def near_duplicate_components_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Story families: connected groups of articles linked by Jaccard at least 0.8."""
     components = connected_components(jaccard_join_articles(spark, folder))
