@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nearcopy.llm.words import scramble, shingles, slices, split_words
+from nearcopy.llm.words import as_rows, scramble, shingles, slices, split_words
 from nearcopy.operators.components import connected_components
 from nearcopy.sources.workspace import new_folder
 
@@ -321,4 +321,4 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """``docs`` with one document of each near-duplicate class: the one with the smallest id."""
     found = near_duplicates(docs, id_col, text_col)
     others = found.where("class_id <> id").select("id")
-    return docs.join(others, docs[id_col] == others["id"], "left_anti")
+    return as_rows(docs, id_col, text_col).join(others, F.col("key") == F.col("id"), "left_anti").select("row.*")

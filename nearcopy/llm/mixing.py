@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcopy.llm.quality_rules import WORD
+from nearcopy.llm.words import as_rows
 
 # Hash slots per source for the two-level running totals.
 SLOTS = 4096
@@ -119,5 +120,5 @@ def mixed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("passes"))
         .where(F.col("passes") > 0)
     )
-    copies = docs.join(takes, docs[id_col] == takes["taken_id"]).withColumn("pass", F.explode(F.sequence(F.lit(1), F.col("passes"))))
-    return copies.select(*[docs[c] for c in docs.columns])
+    copies = as_rows(docs, id_col, text_col).join(takes, F.col("key") == F.col("taken_id"))
+    return copies.select("row", F.explode(F.sequence(F.lit(1), F.col("passes")))).select("row.*")

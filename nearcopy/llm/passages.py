@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcopy.llm.jaccard_join import column, runs
-from nearcopy.llm.words import scramble, shingles, slices, split_words
+from nearcopy.llm.words import as_rows, scramble, shingles, slices, split_words
 
 SHINGLE = 5
 # Hash functions, and how many of them must agree before texts are compared.
@@ -260,7 +260,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .groupBy(F.col("id").alias("span_id"))
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
-    data = F.encode(F.col(f"`{text_col}`"), "UTF-8")
+    data = F.encode(F.col("said"), "UTF-8")
     # What stays between the spans: from the furthest end so far to the next start.
     kept = F.aggregate(
         F.col("spans"),
@@ -271,10 +271,10 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         ),
         lambda s: F.concat(s["kept"], _part(data, s["at"], F.octet_length(data).cast("long"))),
     )
-    text = F.when(F.col("spans").isNull(), F.col(f"`{text_col}`")).otherwise(F.decode(kept, "UTF-8"))
-    joined = docs.join(spans, docs[id_col] == spans["span_id"], "left")
-    columns = [text.alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
-    return joined.withColumn("has_words", F.col("spans").isNull() | text.rlike(r"[^\x20\x09-\x0D]")).where("has_words").select(*columns)
+    text = F.when(F.col("spans").isNull(), F.col("said")).otherwise(F.decode(kept, "UTF-8"))
+    cut = as_rows(docs, id_col, text_col).join(spans, F.col("key") == F.col("span_id"), "left")
+    left = cut.where(F.col("spans").isNull() | text.rlike(r"[^\x20\x09-\x0D]"))
+    return left.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 
 
 def _part(data: Column, start: Column, end: Column) -> Column:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SPACE = np.zeros(256, bool)
@@ -27,6 +29,12 @@ def scramble(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def as_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``key``, ``said`` and ``row`` (all columns), so that later columns cannot clash with the input's."""
+    columns = F.struct(*[F.col(f"`{c}`") for c in docs.columns])
+    return docs.select(F.col(f"`{id_col}`").alias("key"), F.col(f"`{text_col}`").alias("said"), columns.alias("row"))
+
+
 @dataclass
 class Words:
     """The words of several texts in order; ``rows[i]`` is where text ``i`` begins (one entry more than texts)."""
