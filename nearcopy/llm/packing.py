@@ -69,7 +69,9 @@ class WordTokenizer:
         """All token ids in order, and where each text's ids start (one entry more than texts)."""
         if len(self.known) > REMEMBERED_WORDS:
             self.forget()
-        words = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        # Letters and the marks after them are separate to the tokenizer; apart, there are far fewer distinct words.
+        apart = pc.replace_substring_regex(pc.fill_null(texts, ""), r"(\pL)([,.!?;:%&$#*])", r"\1 \2")
+        words = pc.ascii_split_whitespace(apart)
         bounds = words.offsets.to_numpy()
         coded = words.values[bounds[0] : bounds[-1]].dictionary_encode()
         distinct = coded.dictionary.to_pylist()
