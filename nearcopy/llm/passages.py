@@ -10,10 +10,11 @@ Sequence Search at Scale for Large Language Model Memorization Evaluation",
 other there; texts whose windows meet under enough hash functions are compared
 word by word.
 
-Every window is compared with the first one that holds its shingle and, if those
-do not overlap enough, with the one before it. A passage in very many documents
-thus costs one comparison per document, and the first occurrence is the one
-that stays.
+Every window is laid over the first one that holds its shingle. If those do not
+overlap enough, the one before it and then all earlier ones are tried. A passage
+in very many documents thus costs one comparison per document, and the first
+occurrence is the one that stays. Windows are read as a stream; of those read,
+only the widest are kept in memory.
 """
 
 from __future__ import annotations
@@ -26,7 +27,6 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcopy.llm.jaccard_join import column, runs
 from nearcopy.llm.words import as_rows, scramble, shingles, slices, split_words
 
 SHINGLE = 5
@@ -71,7 +71,7 @@ def compact_windows(values: np.ndarray, rows: np.ndarray, least: int) -> tuple[n
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _windows(min_words: int) -> Callable:
+def _windows(min_words: int, min_bytes: int) -> Callable:
     least = min_words - SHINGLE + 1
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +89,7 @@ def _windows(min_words: int) -> Callable:
                     last_word = np.minimum(first_word[high] + SHINGLE - 1, len(words.ends) - 1)
                     found.append((key, ids[middle], words.starts[first_word[low]], words.starts[first_word[middle]], words.ends[last_word]))
                 key, *rest = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield _as_windows(*_thin_crowds(key, np.stack(rest, 1)))
+                yield _as_windows(*_thin_crowds(key, np.stack(rest, 1).astype(np.int64), min_bytes))
 
     return windows
 
@@ -98,47 +98,101 @@ def _as_windows(key: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))] + [pa.array(c) for c in rest.T.astype(np.int64)], names=["key", "id", "low", "middle", "high"])
 
 
-def _thin_crowds(key: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Give crowded keys' later windows keys of their own, each together with the crowd's first window.
+def _thin_crowds(key: np.ndarray, rest: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """Give crowded keys' windows that meet an earlier one here a key of their own, together with that one.
 
-    What leaves for a hot key is then one window per slice of input.
+    What leaves for a hot key are then the few windows of each slice that met no other.
     """
     order = np.lexsort((rest[:, 2], rest[:, 0], key))
     key, rest = key[order], rest[order]
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
-    sizes = np.diff(np.append(first, len(key)))
-    leader = np.repeat(first, sizes)
-    later = np.flatnonzero((np.repeat(sizes, sizes) > CROWD) & (leader != np.arange(len(key))))
+    sizes = np.unique(key, return_counts=True)[1]
+    crowded = np.flatnonzero(np.repeat(sizes, sizes) > CROWD)
+    later, earlier = (crowded[i] for i in partners(np.concatenate([key[crowded].view(np.int64)[None], rest[crowded].T]), 0, min_bytes))
     own = (scramble(key[later] + rest[later, 0].astype(np.uint64) * np.uint64(_STEP) + rest[later, 2].astype(np.uint64)) & ~np.uint64(7)) | (key[later] & np.uint64(7))
-    leaders = rest[leader[later]]
+    met = rest[earlier]
     key = key.copy()
     key[later] = own
-    return np.concatenate([key, own]), np.concatenate([rest, leaders])
+    return np.concatenate([key, own]), np.concatenate([rest, met])
+
+
+def widest(before: np.ndarray, after: np.ndarray) -> np.ndarray:
+    """Rows that no other row exceeds both in ``before`` and in ``after``; whatever overlaps another row enough overlaps one of these."""
+    order = np.lexsort((-after, -before))
+    best = np.maximum.accumulate(after[order])
+    return order[np.concatenate([[True], best[1:] > best[:-1]])] if len(order) else order
+
+
+def _still_needed(rows: np.ndarray) -> np.ndarray:
+    """Of one key's windows so far, those that later ones have to be compared with: the first, the last and the widest."""
+    _, ids, low, middle, high = rows
+    own = ids == ids[-1]
+    needed = [np.array([0, len(ids) - 1])]
+    for part in (np.flatnonzero(own), np.flatnonzero(~own)):  # the last document may go on and must not meet itself
+        needed.append(part[widest((middle - low)[part], (high - middle)[part])])
+    return rows[:, np.unique(np.concatenate(needed))]
+
+
+def partners(rows: np.ndarray, n_old: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each window from ``n_old`` on an earlier window of its key, in another document, that overlaps it by ``min_bytes``.
+
+    That is the key's first window, else the one before, else the one that
+    overlaps most. ``rows`` holds key, id, low, middle and high, sorted. Returns
+    the places of the windows and of their partners; those without one are left out.
+    """
+    key, ids, low, middle, high = rows
+    before, after = middle - low, high - middle
+    starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])[: len(key)])
+    first = np.repeat(starts, np.diff(np.append(starts, len(key))))
+    left = np.flatnonzero((first != np.arange(len(key))) & (np.arange(len(key)) >= n_old))
+
+    def overlap(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        return np.where(ids[a] != ids[b], np.minimum(before[a], before[b]) + np.minimum(after[a], after[b]), -1)
+
+    pairs = []
+    for others in (first, np.arange(len(key)) - 1):
+        met = overlap(left, others[left]) >= min_bytes
+        pairs.append((left[met], others[left[met]]))
+        left = left[~met]
+    for row in left:
+        earlier = np.arange(first[row], row)
+        shared = overlap(row, earlier)
+        if shared.max() >= min_bytes:
+            pairs.append(([row], [earlier[shared.argmax()]]))
+    return tuple(np.concatenate(x).astype(np.int64) for x in zip(*pairs, strict=True))
+
+
+def _overlaps(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The columns of ``MEETINGS``, as rows, of windows ``a`` and their partners ``b``."""
+    key, ids, low, middle, high = rows
+    back, on = np.minimum((middle - low)[a], (middle - low)[b]), np.minimum((high - middle)[a], (high - middle)[b])
+    return np.stack([ids[a], middle[a] - back, middle[a] + on, ids[b], middle[b] - back, middle[b] + on, 1 << (key[a] & 7)])
 
 
 def _meetings(min_bytes: int) -> Callable:
     def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in runs(batches, 1):
-            key, ids, low, middle, high = (column(table, c) for c in ("key", "id", "low", "middle", "high"))
-            starts = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-            first = np.repeat(starts, np.diff(np.append(starts, len(key))))
-            rows = np.flatnonzero(first != np.arange(len(key)))
-            out = []
-            for others in (first, np.arange(len(key)) - 1):
-                other = others[rows]
-                before = np.minimum(middle[rows] - low[rows], middle[other] - low[other])
-                after = np.minimum(high[rows] - middle[rows], high[other] - middle[other])
-                met = (before + after >= min_bytes) & (ids[rows] != ids[other])
-                a, b, before, after = rows[met], other[met], before[met], after[met]
-                out.append((ids[a], middle[a] - before, middle[a] + after, ids[b], middle[b] - before, middle[b] + after, 1 << (key[a] & 7)))
-                rows = rows[~met]
-            columns = [np.concatenate(x) for x in zip(*out, strict=True)]
-            if len(columns[0]):
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns[:6]] + [pa.array(columns[6].astype(np.int32))], names=[f.split()[0] for f in MEETINGS.split(", ")])
+        old = np.zeros((5, 0), np.int64)
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = np.concatenate([old, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
+            found = _overlaps(rows, *partners(rows, old.shape[1], min_bytes))
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[:6]] + [pa.array(found[6].astype(np.int32))], names=[f.split()[0] for f in MEETINGS.split(", ")])
+            old = _still_needed(rows[:, rows[0] == rows[0, -1]])
 
     return meetings
 
 
+def common_length(a: np.ndarray, b: np.ndarray) -> int:
+    """How many values ``a`` and ``b`` have in common from their start on."""
+    at, step, n = 0, 64, min(len(a), len(b))
+    while at < n:
+        same = a[at : min(at + step, n)] == b[at : min(at + step, n)]
+        if not same.all():
+            return at + int(same.argmin())
+        at, step = at + len(same), 4 * step
+    return n
+
+
 def alike(ours: np.ndarray, theirs: np.ndarray, threshold: float, least: int) -> Iterator[tuple[int, int, int, int]]:
     """Stretches of at least ``least`` of our shingles that resemble a stretch of theirs: (first, last) of both.
 
@@ -151,6 +205,13 @@ def alike(ours: np.ndarray, theirs: np.ndarray, threshold: float, least: int) ->
     shared = theirs[place] == ours
     if np.count_nonzero(shared) < threshold * least:
         return
+    # Where their text has a shingle more than once, the place that continues our run counts.
+    done = 0
+    for jump in (np.flatnonzero(shared[1:] & shared[:-1] & (np.diff(place) != 1)) + 1).tolist():
+        if jump >= done:
+            there = int(place[jump - 1]) + 1
+            done = jump + common_length(ours[jump:], theirs[there:])
+            place[jump:done] = there + np.arange(done - jump)
     # A run goes on while both texts move by one shingle.
     there = np.flatnonzero(shared)
     cuts = np.flatnonzero((np.diff(there) != 1) | (np.diff(place[there]) != 1)) + 1
@@ -217,7 +278,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null and text is not null")
     met = (
-        texts.mapInArrow(_windows(min_words), WINDOWS)
+        texts.mapInArrow(_windows(min_words, 2 * min_words), WINDOWS)
         .repartition("key")
         .sortWithinPartitions("key", "id", "middle")
         .mapInArrow(_meetings(2 * min_words), MEETINGS)

@@ -4,13 +4,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from nearcopy.llm.jaccard_join import keep_one_of_each, near_duplicates
 from nearcopy.llm.mixing import mix, mixed_rows
 from nearcopy.llm.packing import Limits, pack
-from nearcopy.llm.passages import repeated_passages, without_repeats
+from nearcopy.llm.passages import partners, repeated_passages, without_repeats
 from nearcopy.llm.quality_rules import keep_good, quality_ledger, rule_ablation
 from nearcopy.llm.repeated_bytes import LENGTH, without_repeated_bytes
 
@@ -97,6 +98,33 @@ def test_shared_passage_stays_once(docs):
     assert left[9] == TEXTS[9] and left[0] is None
 
 
+def test_repeated_phrase_is_found_wherever_a_text_has_it(spark):
+    rng = random.Random(6)
+    filler = lambda n: " ".join(f"w{rng.randrange(10**6)}" for _ in range(n))
+    # Made up for the test: one word repeated in two places of both texts.
+    texts = {k: f"{filler(150)} {'again ' * 160}{filler(150)} {'again ' * 160}{filler(40)}" for k in (1, 2)}
+    left = without_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    kept = {r["doc_id"]: r["text"].split() for r in left}
+    assert kept[1] == texts[1].split()
+    assert kept[2].count("again") < 10 and [w for w in kept[2] if w != "again"] == [w for w in texts[2].split() if w != "again"]
+
+
+def test_every_window_finds_a_partner_if_there_is_one():
+    rng = np.random.default_rng(3)
+    key, ids = np.sort(rng.integers(0, 12, 400)), rng.integers(0, 30, 400)
+    ids = ids[np.lexsort((ids, key))]
+    middle = np.full(400, 1000)
+    rows = np.stack([key, ids, middle - rng.integers(0, 200, 400), middle, middle + rng.integers(0, 200, 400)])
+
+    def overlap(i, j):
+        return min(1000 - rows[2, i], 1000 - rows[2, j]) + min(rows[4, i], rows[4, j]) - 1000
+
+    expected = {i for i in range(400) if any(key[i] == key[j] and ids[i] != ids[j] and overlap(i, j) >= 220 for j in range(i))}
+    found, others = partners(rows, 0, 220)
+    assert set(found.tolist()) == expected
+    assert all(j < i and ids[i] != ids[j] and overlap(i, j) >= 220 for i, j in zip(found, others, strict=True))
+
+
 def test_repeated_bytes_equal_brute_force(docs):
     data = {k: t.encode() for k, t in TEXTS.items()}
     often = Counter(t[i : i + LENGTH] for t in data.values() for i in range(len(t) - LENGTH + 1))
