@@ -123,6 +123,32 @@ def choose_method(reps: DataFrame) -> str:
     return "index" if pairs <= INDEX_ROWS_PER_TOKEN * max(tokens, 1) else "prefix"
 
 
+def _rep_pairs(families: Families, t: float, method: str, hot_rows: int) -> DataFrame:
+    """Pairs of family representatives with exact Jaccard ``>= t``, sizes included."""
+    if method == "auto":
+        method = choose_method(families.reps)
+    if method == "prefix":
+        return _jaccard_rep_pairs_prefix(families.reps, t, hot_rows)
+    if method == "index":
+        return _jaccard_rep_pairs_index(families.reps, t, hot_rows)
+    raise ValueError(f"unknown Jaccard join method {method!r}")
+
+
+def jaccard_links(families: Families, t: float, method: str = "auto", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """``id_a, id_b``: links that connect the same documents as all pairs with Jaccard ``>= t`` do.
+
+    Representatives are linked to each other and every other member to its own
+    representative, so a family of ``F`` copies adds ``F - 1`` links instead of
+    ``F(F-1)/2`` pairs. A document has a link exactly if it is in some pair.
+    """
+    _check_threshold(t)
+    across = _rep_pairs(families, t, method, hot_rows).select("id_a", "id_b")
+    if t > 1:
+        return across
+    within = families.shared_members.where(F.col("rep") != F.col("id"))
+    return across.unionByName(within.select(F.col("rep").alias("id_a"), F.col("id").alias("id_b")))
+
+
 def jaccard_pairs(
     shingled: DataFrame,
     t: float,
@@ -137,15 +163,7 @@ def jaccard_pairs(
     _check_threshold(t)
     if families is None:
         families = collapse(_sets(shingled), "shingles")
-    if method == "auto":
-        method = choose_method(families.reps)
-    if method == "prefix":
-        rep_pairs = _jaccard_rep_pairs_prefix(families.reps, t, hot_rows)
-    elif method == "index":
-        rep_pairs = _jaccard_rep_pairs_index(families.reps, t, hot_rows)
-    else:
-        raise ValueError(f"unknown Jaccard join method {method!r}")
-    across = expand(rep_pairs, families, within_sim=None)
+    across = expand(_rep_pairs(families, t, method, hot_rows), families, within_sim=None)
     if t > 1:
         return across
     sizes = families.reps.select(F.col("id").alias("rep"), F.size("shingles").alias("_n"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcopy.functions.hashing import DEFAULT_SEED, hash_coefficients
-from nearcopy.operators.joins import _sets, jaccard_pairs, minhash_join, signature_families
+from nearcopy.operators.joins import _sets, jaccard_links, jaccard_pairs, minhash_join, signature_families
 from nearcopy.operators.lsh import BandHash, band_count, band_keys, candidate_pairs, lsh_join
 from nearcopy.operators.pairs import collapse
 from nearcopy.operators.report import compare_methods, format_report
@@ -137,6 +137,10 @@ class SimilarityRun:
         """``id_a, id_b, sim``: exact Jaccard ``>= t``."""
         return self.jaccard_detail().select("id_a", "id_b", "sim")
 
+    def links(self) -> DataFrame:
+        """``id_a, id_b``: as few links as connect what exact Jaccard ``>= t`` connects."""
+        return jaccard_links(self.set_families(), self.settings.threshold, self.jaccard_method)
+
     def minhash(self) -> DataFrame:
         """``id_a, id_b, sim``: signature agreement ``>= t`` over all pairs."""
         return minhash_join(self.signatures, self.settings.threshold, self.num_hashes, self.families)

@@ -84,10 +84,10 @@ def _site_of_articles(spark: SparkSession, folder: str) -> DataFrame:
 
 def site_duplicate_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Per site: articles, articles with a near copy anywhere, and their share."""
-    pairs = jaccard_join_articles(spark, folder)
-    with_copy = pairs.select(F.col("id_a").alias("id")).unionByName(pairs.select(F.col("id_b").alias("id")))
+    links = SimilarityRun(article_documents(spark, folder)).links()
+    linked = links.select(F.col("id_a").alias("id")).union(links.select("id_b"))
     flagged = _site_of_articles(spark, folder).join(
-        with_copy.distinct().withColumn("_copy", F.lit(1)), "id", "left"
+        linked.distinct().withColumn("_copy", F.lit(1)), "id", "left"
     )
     per_site = flagged.groupBy("site_id").agg(
         F.count(F.lit(1)).alias("n_articles"), F.count("_copy").alias("n_with_copy")
@@ -142,7 +142,7 @@ def site_copy_flows(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_components_articles(spark: SparkSession, folder: str) -> DataFrame:
     """Story families: connected groups of articles linked by Jaccard at least 0.8."""
-    components = connected_components(jaccard_join_articles(spark, folder))
+    components = connected_components(SimilarityRun(article_documents(spark, folder)).links())
     sites = _site_of_articles(spark, folder)
     with_sites = components.join(sites, "id")
     n_sites = with_sites.groupBy("component").agg(F.countDistinct("site_id").alias("n_sites"))

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from model import Model
+from model import Model, components
 from nearcopy.operators import (
     candidate_pairs,
     drop_short,
@@ -18,7 +18,8 @@ from nearcopy.operators import (
     self_pairs,
     tokenize,
 )
-from nearcopy.operators.joins import signature_blocks
+from nearcopy.operators.joins import _sets, jaccard_links, signature_blocks
+from nearcopy.operators.pairs import collapse
 
 VOCAB = ["w%d" % i for i in range(12)] + ["Cat", "cat", "a;b", "é", "x"]
 
@@ -169,3 +170,12 @@ def test_results_do_not_depend_on_partitioning_or_ansi(spark, partitions, ansi):
         assert as_dict(lsh_join(signatures, 4, 0.6, 100)) == model.lsh(0.6)
     finally:
         spark.conf.unset("spark.sql.ansi.enabled")
+
+
+def test_links_grow_linearly_with_a_copy_family(spark):
+    docs = {f"c{i:03d}": ["shared", "footer", "text", "here", "again"] for i in range(200)}
+    docs |= {"near": ["shared", "footer", "text", "here", "else"], "other": ["u", "x", "y", "z"]}
+    shingled = drop_short(frame(spark, docs), 2).select("id", "shingles")
+    links = jaccard_links(collapse(_sets(shingled), "shingles"), 0.5).collect()
+    assert len(links) == 200
+    assert components((r["id_a"], r["id_b"]) for r in links) == components(Model(docs, 2, 4, 2).jaccard(0.5))

@@ -5,7 +5,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from model import Model, line_corpus
+from model import Model, components, line_corpus
 from nearcopy.plans import line_jobs, reports, table_jobs
 
 
@@ -50,3 +50,20 @@ def test_report_lines_up_the_methods(spark, tables, model):
     for row, key in zip(rows, keys):
         for col, found in (("jaccard", jac), ("minhash", est), ("lsh", lsh)):
             assert (row[col] == "---") == (key not in found)
+
+
+def test_story_families_and_site_rates(spark, tables):
+    articles = pq.read_table(os.path.join(tables, "articles.parquet")).to_pylist()
+    sites = {str(r["article_id"]): r["site_id"] for r in articles}
+    words = {str(r["article_id"]): [w for w in (r["body"] or "").split(" ") if w] for r in articles}
+    found = Model(words, h=1, r=1).jaccard(0.8)
+    families = components(found)
+    got = {r["id"]: r for r in table_jobs.near_duplicate_components_articles(spark, tables).collect()}
+    assert {i: (r["component"], r["size"]) for i, r in got.items()} == families
+    for i, r in got.items():
+        assert r["n_sites"] == len({sites[j] for j in families if families[j][0] == families[i][0]})
+    copied = {i for pair in found for i in pair}
+    for r in table_jobs.site_duplicate_rates(spark, tables).collect():
+        own = [i for i, site in sites.items() if site == r["site_id"]]
+        assert (r["n_articles"], r["n_with_copy"]) == (len(own), len(copied.intersection(own)))
+        assert r["share"] == (len(copied.intersection(own)) / len(own) if own else None)
