@@ -10,11 +10,16 @@ Sequence Search at Scale for Large Language Model Memorization Evaluation",
 other there; texts whose windows meet under enough hash functions are compared
 word by word.
 
-Every window is laid over the first one that holds its shingle. If those do not
-overlap enough, the one before it and then all earlier ones are tried. A passage
-in very many documents thus costs one comparison per document, and the first
-occurrence is the one that stays. Windows are read as a stream; of those read,
-only the widest are kept in memory.
+A common phrase can be the smallest shingle of many unrelated windows. Windows
+therefore carry short hashes of the words around their shingle. For every stretch
+of about 50, 35 and 23 words around the shingle, a window is paired with the first
+document that has the same stretch, however many others share only the phrase.
+Stretches are matched by sorting, so a passage in very many documents costs a few
+pairs per document, and the first occurrence is the one that stays.
+
+For passages with changed words, every window is also laid over the first one that
+holds its shingle. If those do not overlap enough, the one before it and then all
+earlier ones are tried; such texts must meet under several hash functions.
 """
 
 from __future__ import annotations
@@ -27,17 +32,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcopy.llm.words import as_rows, scramble, shingles, slices, split_words
+from nearcopy.llm.jaccard_join import runs
+from nearcopy.llm.words import Words, as_rows, scramble, shingles, slices, split_words
 
 SHINGLE = 5
 # Hash functions, and how many of them must agree before texts are compared.
 HASHES, ENOUGH = 5, 2
-# Within one slice of input, more windows than this on one shingle are linked on the spot.
+# Flags that count as so many hash functions, for windows with the same words around their shingle.
+SURE = (2**ENOUGH - 1) << 8
+# Words around a shingle are hashed three at a time, to 4 bits, 15 times to each side.
+GROUP, GROUPS, BITS = 3, 15, 4
+# Groups that must agree next to each other. Any 45 words around a shingle hold 14 whole groups.
+AGREEING = (14, 10, 6)
+# Within one slice of input, more windows than this on one shingle are linked on the spot if their surroundings are equal.
 CROWD = 8
 # Bytes added on both sides of the stretches to compare: a passage can go on past where the windows met.
 MARGIN = 600
 
-WINDOWS = "key long, id long, low long, middle long, high long"
+WINDOWS = "key long, id long, low long, middle long, high long, left long, right long"
 MEETINGS = "id long, start long, end long, of_id long, of_start long, of_end long, hashes int"
 PASSAGES = "id long, start long, end long, n_words long, of_id long, of_start long, of_end long"
 
@@ -71,7 +83,22 @@ def compact_windows(values: np.ndarray, rows: np.ndarray, least: int) -> tuple[n
     return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
-def _windows(min_words: int, min_bytes: int) -> Callable:
+def surroundings(words: Words, groups: np.ndarray, text: np.ndarray, first: np.ndarray, ids: np.ndarray) -> list[np.ndarray]:
+    """Hashes of the words before and after the shingles that begin at the words ``first``, the nearest in the lowest bits.
+
+    ``groups`` has a hash of the words from each word on. Beyond the ends of a text come bits that match no other text.
+    """
+    nothing = scramble(scramble(ids.astype(np.uint64)) + first.astype(np.uint64))
+    sides = [np.zeros(len(first), np.uint64) for _ in range(2)]
+    for g in range(GROUPS):
+        before, after = first - GROUP * (g + 1), first + SHINGLE + GROUP * g
+        for side, at, inside in ((0, before, before >= words.rows[text]), (1, after, after + GROUP <= words.rows[text + 1])):
+            said = np.where(inside, groups[np.where(inside, at, 0)], nothing >> np.uint64(BITS * g))
+            sides[side] |= (said & np.uint64(2**BITS - 1)) << np.uint64(BITS * g)
+    return sides
+
+
+def _windows(min_words: int) -> Callable:
     least = min_words - SHINGLE + 1
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,7 +106,9 @@ def _windows(min_words: int, min_bytes: int) -> Callable:
             for part in slices(batch):
                 words = split_words(part.column(1))
                 values, rows = shingles(words, SHINGLE)
-                ids = np.repeat(part.column(0).to_numpy(), np.diff(rows))
+                text = np.repeat(np.arange(part.num_rows), np.diff(rows))
+                ids = part.column(0).to_numpy()[text]
+                groups = shingles(Words(words.hashes, words.starts, words.ends, np.array([0, len(words.hashes)])), GROUP)[0]
                 first_word = np.arange(len(values)) + np.repeat(words.rows[:-1] - rows[:-1], np.diff(rows))
                 found = []
                 for h in range(HASHES):
@@ -87,27 +116,31 @@ def _windows(min_words: int, min_bytes: int) -> Callable:
                     low, middle, high = compact_windows(hashed, rows, least)
                     key = (hashed[middle] & ~np.uint64(7)) | np.uint64(h)
                     last_word = np.minimum(first_word[high] + SHINGLE - 1, len(words.ends) - 1)
-                    found.append((key, ids[middle], words.starts[first_word[low]], words.starts[first_word[middle]], words.ends[last_word]))
+                    around = surroundings(words, groups >> np.uint64(BITS * h), text[middle], first_word[middle], ids[middle])
+                    bounds = (words.starts[first_word[low]], words.starts[first_word[middle]], words.ends[last_word])
+                    found.append((key, ids[middle], *bounds, *(side.view(np.int64) for side in around)))
                 key, *rest = (np.concatenate(x) for x in zip(*found, strict=True))
-                yield _as_windows(*_thin_crowds(key, np.stack(rest, 1).astype(np.int64), min_bytes))
+                yield _as_windows(*_thin_crowds(key, np.stack(rest, 1).astype(np.int64)))
 
     return windows
 
 
 def _as_windows(key: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))] + [pa.array(c) for c in rest.T.astype(np.int64)], names=["key", "id", "low", "middle", "high"])
+    return pa.RecordBatch.from_arrays([pa.array(key.view(np.int64))] + [pa.array(c) for c in rest.T.astype(np.int64)], names=[f.split()[0] for f in WINDOWS.split(", ")])
 
 
-def _thin_crowds(key: np.ndarray, rest: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Give crowded keys' windows that meet an earlier one here a key of their own, together with that one.
+def _thin_crowds(key: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give crowded keys' windows with the surroundings of an earlier one here a key of their own, together with that one.
 
-    What leaves for a hot key are then the few windows of each slice that met no other.
+    Whatever such a window shares with other documents, the earlier one shares too.
     """
     order = np.lexsort((rest[:, 2], rest[:, 0], key))
     key, rest = key[order], rest[order]
     sizes = np.unique(key, return_counts=True)[1]
     crowded = np.flatnonzero(np.repeat(sizes, sizes) > CROWD)
-    later, earlier = (crowded[i] for i in partners(np.concatenate([key[crowded].view(np.int64)[None], rest[crowded].T]), 0, min_bytes))
+    first = crowded[first_equal(scramble(scramble(key[crowded] + rest[crowded, 4].view(np.uint64)) + rest[crowded, 5].view(np.uint64)))[0]]
+    met = rest[first, 0] != rest[crowded, 0]
+    later, earlier = crowded[met], first[met]
     own = (scramble(key[later] + rest[later, 0].astype(np.uint64) * np.uint64(_STEP) + rest[later, 2].astype(np.uint64)) & ~np.uint64(7)) | (key[later] & np.uint64(7))
     met = rest[earlier]
     key = key.copy()
@@ -115,6 +148,62 @@ def _thin_crowds(key: np.ndarray, rest: np.ndarray, min_bytes: int) -> tuple[np.
     return np.concatenate([key, own]), np.concatenate([rest, met])
 
 
+def first_equal(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each value the place where it occurs first, and how often it occurs."""
+    if not len(codes):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    order = np.argsort(codes)
+    ranked = codes[order]
+    starts = np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
+    sizes = np.diff(np.append(starts, len(codes)))
+    first, often = np.empty(len(codes), np.int64), np.empty(len(codes), np.int64)
+    first[order], often[order] = np.repeat(np.minimum.reduceat(order, starts), sizes), np.repeat(sizes, sizes)
+    return first, often
+
+
+def same_stretches(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of windows and of earlier windows, in other documents, with the same stretch of words around the same shingle.
+
+    ``rows`` has the columns of ``WINDOWS`` as rows, sorted, with all windows of
+    each key. Each of a window's longest stretches gets the key's first window if
+    all its groups but one agree there, else the first window with the same
+    stretch. Shorter stretches get one only where no longer one around them has.
+    Equal partners count once.
+    """
+    n = rows.shape[1]
+    again = rows[0, 1:] == rows[0, :-1]
+    live = np.flatnonzero(np.append(again, False) | np.insert(again, 0, False))
+    key, ids, left, right = rows[0, live].view(np.uint64), rows[1, live], rows[5, live].view(np.uint64), rows[6, live].view(np.uint64)
+    first = first_equal(key)[0]
+    changes = []  # up to each group, how many groups differ from those of the key's first window
+    for side in (left, right):
+        groups = (side ^ side[first])[:, None] >> np.arange(0, BITS * GROUPS, BITS, dtype=np.uint64) & np.uint64(2**BITS - 1)
+        changes.append(np.insert(np.cumsum(groups != 0, axis=1, dtype=np.int8), 0, 0, axis=1))
+    other = ids != ids[first]
+    longest = AGREEING[0]
+    done = np.zeros((len(live), longest + 1), bool)
+    pairs = [np.zeros(0, np.int64)]
+    for agreeing in AGREEING:
+        found = done.copy()
+        for before in range(agreeing + 1):
+            around = slice(before, before + longest - agreeing + 1)
+            open_ = ~done[:, around].any(axis=1)
+            if agreeing == longest:
+                near = other & (changes[0][:, before] + changes[1][:, agreeing - before] <= 1)
+                pairs.append(live[near] * n + live[first[near]])
+                found[near, before] = True
+                open_ &= ~near
+            if not open_.any():
+                continue
+            masks = [np.uint64(2 ** (BITS * g) - 1) for g in (before, agreeing - before)]
+            same = first_equal(scramble(scramble(key + scramble(left & masks[0])) + (right & masks[1])))[0]
+            met = np.flatnonzero(open_ & (ids != ids[same]))
+            pairs.append(live[met] * n + live[same[met]])
+            found[met, around] = True
+        done = found
+    return np.divmod(np.unique(np.concatenate(pairs)), max(n, 1))
+
+
 def widest(before: np.ndarray, after: np.ndarray) -> np.ndarray:
     """Rows that no other row exceeds both in ``before`` and in ``after``; whatever overlaps another row enough overlaps one of these."""
     order = np.lexsort((-after, -before))
@@ -163,7 +252,7 @@ def partners(rows: np.ndarray, n_old: int, min_bytes: int) -> tuple[np.ndarray,
 
 def _overlaps(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """The columns of ``MEETINGS``, as rows, of windows ``a`` and their partners ``b``."""
-    key, ids, low, middle, high = rows
+    key, ids, low, middle, high = rows[:5]
     back, on = np.minimum((middle - low)[a], (middle - low)[b]), np.minimum((high - middle)[a], (high - middle)[b])
     return np.stack([ids[a], middle[a] - back, middle[a] + on, ids[b], middle[b] - back, middle[b] + on, 1 << (key[a] & 7)])
 
@@ -171,17 +260,23 @@ def _overlaps(rows: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def _meetings(min_bytes: int) -> Callable:
     def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         old = np.zeros((5, 0), np.int64)
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = np.concatenate([old, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
-            found = _overlaps(rows, *partners(rows, old.shape[1], min_bytes))
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in found[:6]] + [pa.array(found[6].astype(np.int32))], names=[f.split()[0] for f in MEETINGS.split(", ")])
-            old = _still_needed(rows[:, rows[0] == rows[0, -1]])
+        for table in runs(batches, 1):
+            rows = np.stack([c.to_numpy() for c in table.columns])
+            found = _overlaps(rows, *same_stretches(rows))
+            found[6] |= SURE
+            yield _as_meetings(found)
+            for batch in table.to_batches():
+                rows = np.concatenate([old, np.stack([c.to_numpy() for c in batch.columns[:5]])], axis=1)
+                yield _as_meetings(_overlaps(rows, *partners(rows, old.shape[1], min_bytes)))
+                old = _still_needed(rows[:, rows[0] == rows[0, -1]])
 
     return meetings
 
 
+def _as_meetings(found: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in found[:6]] + [pa.array(found[6].astype(np.int32))], names=[f.split()[0] for f in MEETINGS.split(", ")])
+
+
 def common_length(a: np.ndarray, b: np.ndarray) -> int:
     """How many values ``a`` and ``b`` have in common from their start on."""
     at, step, n = 0, 64, min(len(a), len(b))
@@ -278,7 +373,7 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     """
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null and text is not null")
     met = (
-        texts.mapInArrow(_windows(min_words, 2 * min_words), WINDOWS)
+        texts.mapInArrow(_windows(min_words), WINDOWS)
         .repartition("key")
         .sortWithinPartitions("key", "id", "middle")
         .mapInArrow(_meetings(2 * min_words), MEETINGS)

@@ -109,6 +109,20 @@ def test_repeated_phrase_is_found_wherever_a_text_has_it(spark):
     assert kept[2].count("again") < 10 and [w for w in kept[2] if w != "again"] == [w for w in texts[2].split() if w != "again"]
 
 
+def test_passage_is_found_though_earlier_documents_have_its_phrases(spark):
+    rng = random.Random(8)
+    filler = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    # Made up for the test: passages of 50 words whose every part of 12 words is quoted in some earlier document.
+    passages = [filler(50) for _ in range(20)]
+    quotes = [filler(40) + p[at : at + 12] + filler(40) for at in range(0, 39, 2) for p in passages]
+    holders = [filler(60) + p + filler(60) for _ in range(2) for p in passages]
+    texts = [" ".join(t) for t in quotes + holders]
+    left = {r["doc_id"]: r["text"] for r in without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    later = len(texts) - len(passages)
+    assert all(left[i] == texts[i] for i in range(later))
+    assert all(len(left[i].split()) == 120 for i in range(later, len(texts)))
+
+
 def test_every_window_finds_a_partner_if_there_is_one():
     rng = np.random.default_rng(3)
     key, ids = np.sort(rng.integers(0, 12, 400)), rng.integers(0, 30, 400)
