@@ -24,7 +24,7 @@ from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcopy.llm.words import as_rows, scramble, shingles, slices, split_words
@@ -38,7 +38,7 @@ HASHES = BANDS * BAND_SIZE
 STEP = 16
 BLOCK = 1024
 
-SIGNED = "id long, set_hash binary, n_shingles long, signature binary, buckets array<long>"
+SIGNED = "id long, row_hash long, set_hash binary, n_shingles long, signature binary, buckets array<long>"
 
 
 def least_matches(threshold: float, tolerance: float) -> np.ndarray:
@@ -65,6 +65,10 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return [np.unique(hashes[a:b]) for a, b in zip(rows[:-1], rows[1:], strict=True)]
 
 
+def set_hash(values: np.ndarray) -> bytes:
+    return hashlib.blake2b(values.tobytes(), digest_size=16).digest()
+
+
 def signer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     rng = np.random.default_rng(20)
     factors = rng.integers(0, 2**32, HASHES, np.uint32)[:, None] | np.uint32(1)
@@ -75,7 +79,7 @@ def signer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
         for batch in batches:
             for part in slices(batch):
                 rows = []
-                for key, values in zip(part.column(0).to_pylist(), shingle_sets(part.column(1), size), strict=True):
+                for key, row_hash, values in zip(part.column(0).to_pylist(), part.column(2).to_pylist(), shingle_sets(part.column(1), size), strict=True):
                     if not len(values):
                         continue
                     short = (values >> np.uint64(32)).astype(np.uint32)
@@ -86,12 +90,12 @@ def signer(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
                     for column in least.reshape(BANDS, BAND_SIZE).T:
                         key_of = scramble(key_of + column + bands)
                     # The low byte of a minimum is as good as random; the high one is always near zero.
-                    rows.append((key, hashlib.blake2b(values.tobytes(), digest_size=16).digest(), len(values), scramble(least.astype(np.uint64)).astype(np.uint8).tobytes(), key_of.astype(np.int64)))
+                    rows.append((key, row_hash, set_hash(values), len(values), scramble(least.astype(np.uint64)).astype(np.uint8).tobytes(), key_of.astype(np.int64)))
                 if rows:
-                    ids, sets, sizes, signatures, buckets = zip(*rows, strict=True)
+                    ids, row_hashes, sets, sizes, signatures, buckets = zip(*rows, strict=True)
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(ids, pa.int64()), pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
-                        names=["id", "set_hash", "n_shingles", "signature", "buckets"],
+                        [pa.array(ids, pa.int64()), pa.array(row_hashes, pa.int64()), pa.array(sets, pa.binary()), pa.array(sizes, pa.int64()), pa.array(signatures, pa.binary()), pa.array(buckets, pa.list_(pa.int64()))],
+                        names=["id", "row_hash", "set_hash", "n_shingles", "signature", "buckets"],
                     )
 
     return signed
@@ -244,8 +248,8 @@ def _sets(size: int) -> Callable:
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                packed = pa.array([s.tobytes() for s in shingle_sets(part.column(1), size)], pa.binary())
-                yield pa.RecordBatch.from_arrays([part.column(0), packed, *part.columns[2:]], names=["id", "shingles", *part.schema.names[2:]])
+                found = shingle_sets(part.column(1), size)
+                yield pa.RecordBatch.from_arrays([pa.array([f(s) for s in found], pa.binary()) for f in (set_hash, np.ndarray.tobytes)], names=["set_hash", "shingles"])
 
     return sets
 
@@ -269,15 +273,38 @@ def near_duplicates(
     has one shingle of all its words. NULL texts and texts without words have no
     links. A row that repeats an id counts as a document of its own.
     """
-    spark = docs.sparkSession
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text"))
+    texts = _texts(docs, id_col, text_col)
+    with_words = _classes(texts, threshold, shingle_size, tolerance).select("id", "class_id", "copy_id", "n_links")
+    without = texts.where(F.col("id").isNotNull() & ~_has_words(F.col("text")))
+    return with_words.unionByName(without.select("id", F.col("id").alias("class_id"), F.col("id").alias("copy_id"), F.lit(0).cast("long").alias("n_links")))
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    key, text = F.col(f"`{id_col}`"), F.col(f"`{text_col}`")
+    return docs.select(key.cast("long").alias("id"), text.alias("text"), F.xxhash64(key, text).alias("row_hash"))
+
+
+def _has_words(text: Column) -> Column:
+    return F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+
+
+def _classes(texts: DataFrame, threshold: float = 0.8, shingle_size: int = 5, tolerance: float = 1e-6) -> DataFrame:
+    """The columns of :func:`near_duplicates` for every text with words, its ``row_hash``, and ``component``, a number of the class.
+
+    Shingle sets are joined under a hash of their own, as one id can have several texts.
+    """
+    spark = texts.sparkSession
     fewest = least_matches(threshold, tolerance)
     stored = new_folder(spark, "signatures")
     texts.mapInArrow(signer(shingle_size), SIGNED).write.parquet(stored)
     signed = spark.read.parquet(stored)
 
-    same = signed.groupBy("set_hash").agg(F.min("id").alias("copy_id"), F.count(F.lit(1)).alias("copies"))
-    distinct = signed.join(same.select(F.col("copy_id").alias("id"), "copies"), "id").dropDuplicates(["id"])
+    same = (
+        signed.groupBy("set_hash")
+        .agg(F.min("id").alias("copy_id"), F.min("row_hash").alias("row_hash"), F.count(F.lit(1)).alias("copies"))
+        .withColumn("id", F.xxhash64("set_hash"))
+    )
+    distinct = signed.drop("id").join(same.drop("copy_id"), ["set_hash", "row_hash"]).dropDuplicates(["set_hash"])
     bucketed = distinct.select("id", F.explode("buckets").alias("bucket"))
     signatures = distinct.select("id", "signature")
     met = in_blocks(bucketed, "bucket").join(signatures, "id").select("bucket", "low", "high", "own", "id", "signature")
@@ -288,10 +315,11 @@ def near_duplicates(
 
     members = in_blocks(clusters, "component")
     with_sets = (
-        texts.join(clusters, "id")
-        .select("id", "text")
-        .dropDuplicates(["id"])
-        .mapInArrow(_sets(shingle_size), "id long, shingles binary")
+        texts.join(distinct.join(clusters, "id").select("row_hash"), "row_hash")
+        .select("row_hash", "text")
+        .dropDuplicates(["row_hash"])
+        .mapInArrow(_sets(shingle_size), "set_hash binary, shingles binary")
+        .withColumn("id", F.xxhash64("set_hash"))
         .join(distinct.select("id", "signature", "copies"), "id")
     )
     links = new_folder(spark, "links")
@@ -304,21 +332,29 @@ def near_duplicates(
         .write.parquet(links)
     )
     found = spark.read.parquet(links)
-    classes = connected_components(found.select("id_a", "id_b")).select(F.col("id").alias("copy_id"), "component")
-    counts = found.groupBy(F.col("id_a").alias("copy_id")).agg(F.sum("n_links").alias("links"))
-    by_set = same.join(classes, "copy_id", "left").join(counts, "copy_id", "left").select(
+    linked = connected_components(found.select("id_a", "id_b")).select("id", "component")
+    smallest = same.join(linked, "id").groupBy("component").agg(F.min("copy_id").alias("class_id"))
+    classes = linked.join(smallest, "component")
+    counts = found.groupBy(F.col("id_a").alias("id")).agg(F.sum("n_links").alias("links"))
+    by_set = same.join(classes, "id", "left").join(counts, "id", "left").select(
         "set_hash",
         "copy_id",
-        F.coalesce("component", "copy_id").alias("class_id"),
+        F.coalesce("component", "id").alias("component"),
+        F.coalesce("class_id", "copy_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-    with_words = signed.select("id", "set_hash").join(by_set, "set_hash").select("id", "class_id", "copy_id", "n_links")
-    without = texts.where(F.col("id").isNotNull() & ~F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return with_words.unionByName(without.select("id", F.col("id").alias("class_id"), F.col("id").alias("copy_id"), F.lit(0).cast("long").alias("n_links")))
+    return signed.select("id", "row_hash", "set_hash").join(by_set, "set_hash").drop("set_hash")
 
 
 def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one document of each near-duplicate class: the one with the smallest id."""
-    found = near_duplicates(docs, id_col, text_col)
-    others = found.where("class_id <> id").select("id")
-    return as_rows(docs, id_col, text_col).join(others, F.col("key") == F.col("id"), "left_anti").select("row.*")
+    """``docs`` with one row of each near-duplicate class: one with the smallest id, also where rows repeat an id or have none.
+
+    Rows without words are in no class and all stay.
+    """
+    found = _classes(_texts(docs, id_col, text_col))
+    best = found.groupBy("component").agg(F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row_hash"))["row_hash"].alias("kept_hash"))
+    rows = as_rows(docs, id_col, text_col).withColumn("row_hash", F.xxhash64("key", "said"))
+    # Equal rows of a kept text have the same hash; rows without words get a number each.
+    own = F.when(_has_words(F.col("said")), F.lit(-1)).otherwise(F.monotonically_increasing_id())
+    kept = rows.withColumn("own", own).join(best, F.col("row_hash") == F.col("kept_hash"), "left")
+    return kept.where(F.col("kept_hash").isNotNull() | (F.col("own") >= 0)).dropDuplicates(["row_hash", "own"]).select("row.*")

@@ -86,6 +86,16 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert kept.count() == len({r["class_id"] for r in found.values()})
 
 
+def test_one_row_stays_of_rows_that_repeat_an_id(spark):
+    one, two, three = (" ".join(f"{c}{i}" for i in range(60)) for c in "abc")
+    rows = [(1, one), (1, one), (1, two), (2, two + " end"), (3, one + " end"), (None, three), (None, three), (4, None), (4, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    links = sorted((r["id"], r["class_id"], r["n_links"]) for r in near_duplicates(table.where("doc_id < 4")).collect())
+    assert links == [(1, 1, 1), (1, 1, 2), (1, 1, 2), (2, 1, 1), (3, 1, 2)]
+    kept = [tuple(r) for r in keep_one_of_each(table).collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (1, two), (None, three), (4, None), (4, None)], key=str)
+
+
 def test_shared_passage_stays_once(docs):
     found = repeated_passages(docs).collect()
     holders = [k for k, t in TEXTS.items() if PASSAGE in t]
