@@ -29,8 +29,9 @@ BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
-# Elements whose content is never text of the page.
-SILENT = frozenset("script style noscript template textarea select svg iframe object button title".split())
+# Elements whose content is never text of the page. Tags inside those of the first kind are plain text.
+RAW = frozenset("script style textarea title iframe".split())
+SILENT = frozenset("noscript template select svg object button".split())
 EMPTY = frozenset("hr br img input meta link".split())
 # A block of the first kind ends when one of the second kind begins.
 ENDS = {
@@ -64,13 +65,22 @@ TEXT_WORDS = re.compile(r"article|content|post|entry|main|story|text|body|headli
 
 
 class Page:
-    """Blocks in page order, parents first; block 0 is the whole page."""
+    """Blocks in page order, parents first; block 0 is the whole page.
+
+    A silent element without an end tag ends with the block that it is in.
+    """
 
     def __init__(self, source: str):
         self.parent, self.tag, self.names = [0], ["html"], [""]
         self.runs: list[tuple[int, str]] = []  # block and text, in page order
         self.linked, self.chars = [0], [0]
         stack, text, at, links = [0], [], 0, 0
+        silent: list[str] = []  # the open silent element and what is open inside it
+
+        def add(tag: str, names: str) -> int:
+            for column, value in ((self.parent, stack[-1]), (self.tag, tag), (self.names, names), (self.linked, 0), (self.chars, 0)):
+                column.append(value)
+            return len(self.tag) - 1
 
         def end_run() -> None:
             said = " ".join(entities.unescape("".join(text)).split())
@@ -82,7 +92,7 @@ class Page:
         while True:
             found = TAG.search(source, at)
             piece = source[at : found.start() if found else len(source)]
-            if piece:
+            if piece and not silent:
                 text.append(piece)
                 if links > 0:
                     self.linked[stack[-1]] += len(piece)
@@ -92,10 +102,23 @@ class Page:
             if tag is None:
                 continue
             tag = tag.lower()
-            if tag in SILENT:
+            if tag in RAW:
                 if not closes and not attributes.endswith("/"):
                     end = re.compile(rf"</{tag}\s*>", re.IGNORECASE).search(source, at)
                     at = end.end() if end else len(source)
+                continue
+            if silent:
+                if closes and tag not in silent and any(self.tag[b] == tag for b in stack[1:]):
+                    silent.clear()
+                else:
+                    if tag in silent and (closes or tag in ("button", "select")):  # these two cannot hold their like
+                        del silent[len(silent) - 1 - silent[::-1].index(tag) :]
+                    if not closes and tag in BLOCKS | SILENT and tag not in EMPTY and not attributes.endswith("/"):
+                        silent.append(tag)
+                    continue
+            if tag in SILENT:
+                if not closes and not attributes.endswith("/"):
+                    silent.append(tag)
             elif tag == "a":
                 links = 0 if closes else 1
             elif tag == "br":
@@ -111,9 +134,7 @@ class Page:
                     stack.pop()
                 if tag not in EMPTY:
                     names = " ".join(x for groups in NAMES.findall(attributes) for x in groups if x).lower() if attributes else ""
-                    for column, value in ((self.parent, stack[-1]), (self.tag, tag), (self.names, names), (self.linked, 0), (self.chars, 0)):
-                        column.append(value)
-                    stack.append(len(self.tag) - 1)
+                    stack.append(add(tag, names))
         end_run()
 
     def features(self) -> np.ndarray:

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from nearcopy.llm.chat import conversation_digests, escape, format_conversations, read_turns, unescape
-from nearcopy.llm.main_text import main_texts
+from nearcopy.llm.main_text import Page, main_texts
 from nearcopy.llm.quality_votes import quality_scores
 from nearcopy.llm.top_k import top_k
 
@@ -74,3 +74,9 @@ def test_article_is_kept_and_the_page_around_it_is_not(spark):
     texts = {r["id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert texts[1] == "The title & more\n\nFirst paragraph of text that goes on for a while, as it does.\n\nA second one with a link."
     assert texts[2] == texts[3] == "" and len(texts) == 4
+
+
+@pytest.mark.parametrize("tag", ["button", "select", "object", "svg", "template", "noscript"])
+def test_silent_element_without_end_ends_with_its_parent(tag):
+    page = Page(f"<body><div>Cookies <{tag}>OK <div>more</div></div><p>The <{tag}>x<p>y</{tag}>article</p></body>")
+    assert [text for _, text in page.runs] == ["Cookies", "The article"]
