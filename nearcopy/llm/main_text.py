@@ -67,7 +67,8 @@ TEXT_WORDS = re.compile(r"article|content|post|entry|main|story|text|body|headli
 class Page:
     """Blocks in page order, parents first; block 0 is the whole page.
 
-    A silent element without an end tag ends with the block that it is in.
+    Text outside all block elements is in blocks of its own, as if in a body. A
+    silent element without an end tag ends with the block that it is in.
     """
 
     def __init__(self, source: str):
@@ -86,8 +87,11 @@ class Page:
             said = " ".join(entities.unescape("".join(text)).split())
             text.clear()
             if said:
-                self.runs.append((stack[-1], said))
-                self.chars[stack[-1]] += len(said)
+                block = stack[-1] or add("body", "")
+                if not stack[-1]:
+                    self.linked[block], self.linked[0] = self.linked[0], 0
+                self.runs.append((block, said))
+                self.chars[block] += len(said)
 
         while True:
             found = TAG.search(source, at)
@@ -290,7 +294,7 @@ def extract(sources: list[str | None], trees: list[Tree]) -> list[str]:
     texts = []
     for page, scored in zip(pages, scores, strict=True):
         keep = decode(page.parent, scored * (1 + np.log1p(page.chars)))
-        texts.append("\n\n".join(text for block, text in page.runs if keep[block] and block))
+        texts.append("\n\n".join(text for block, text in page.runs if keep[block]))
     return texts
 
 

@@ -76,6 +76,13 @@ def test_article_is_kept_and_the_page_around_it_is_not(spark):
     assert texts[2] == texts[3] == "" and len(texts) == 4
 
 
+def test_text_outside_blocks_is_kept(spark):
+    words = "The river rose again after two days of rain and the old bridge was closed to all traffic until Monday."
+    rows = [(1, "u", f"{words} <b>bold</b>"), (2, "u", f"<h1>Title of it</h1> {words} <p>{words}</p>")]
+    texts = {r["id"]: r["text"] for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts[1] == f"{words} bold" and texts[2].endswith(f"{words}\n\n{words}")
+
+
 @pytest.mark.parametrize("tag", ["button", "select", "object", "svg", "template", "noscript"])
 def test_silent_element_without_end_ends_with_its_parent(tag):
     page = Page(f"<body><div>Cookies <{tag}>OK <div>more</div></div><p>The <{tag}>x<p>y</{tag}>article</p></body>")
