@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearcopy.llm.decontamination import benchmark_matches
 from nearcopy.llm.jaccard_join import near_duplicates
 from nearcopy.llm.main_text import main_texts
 from nearcopy.llm.mixing import mix
@@ -93,3 +94,17 @@ def documents_without_repeated_bytes(spark: SparkSession, folder: str) -> DataFr
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many of its words stand in benchmark passages, and of which items."""
+    found = benchmark_matches(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    n_hit = F.aggregate("matches", F.lit(0).cast("long"), lambda n, m: n + m["n_words"])
+    return found.select(
+        "row.doc_id",
+        "n_words",
+        n_hit.alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
+        (n_hit > 0).alias("contaminated"),
+    )

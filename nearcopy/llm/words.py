@@ -45,8 +45,8 @@ class Words:
     rows: np.ndarray
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Words of a string column; NULL has none."""
+def split_words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
+    """Words of a string column; NULL has none. ``between`` says for each byte whether it separates words."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     _, offsets, data = texts.buffers()
     bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
@@ -56,7 +56,7 @@ def split_words(texts: pa.Array) -> Words:
         padded[:size] = np.frombuffer(data, np.uint8)[bounds[0] : bounds[-1]]
     bounds = bounds - bounds[0]
     inside = np.zeros(size + 2, bool)
-    inside[1:-1] = ~_SPACE[padded[:size]]
+    inside[1:-1] = ~between[padded[:size]]
     first = np.zeros(size + 1, bool)
     first[bounds] = True
     starts = np.flatnonzero(inside[1:] & (~inside[:-1] | first))
