@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearcopy.llm.collocations import collocations
 from nearcopy.llm.decontamination import benchmark_matches
 from nearcopy.llm.jaccard_join import near_duplicates
 from nearcopy.llm.main_text import main_texts
@@ -108,3 +109,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"),
         (n_hit > 0).alias("contaminated"),
     )
+
+
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among phrases that occur 100 times or more."""
+    return collocations(read_table(spark, folder, "documents"))
