@@ -41,8 +41,10 @@ _BREAKS = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _BETWEEN = _BREAKS | np.isin(np.arange(256), list(b" \t"))
 _BASES = (0x5851F42D4C957F2D, 0xDA942042E4DD58B5)
 
-COUNTS = "phrase long, n long, check long, doc long"
-SPELLED = "phrase long, check long, lang string, text string, n long"
+# Second fingerprints and pointers have 32 bits: most of what is shuffled are these numbers, one row per distinct phrase
+# of a slice. A pointer that fits several documents finds the phrase in one of them.
+COUNTS = "phrase long, n long, check int, doc int"
+SPELLED = "phrase long, check int, lang string, text string, n long"
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -72,11 +74,17 @@ class Phrases:
         self.sums = [np.concatenate([np.zeros(1, np.uint64), np.cumsum(words.hashes * _powers(b, n))]) for b in _BASES]
         self.shifts = [_powers(pow(b, -1, 2**64), n) for b in _BASES]
 
-    def keys(self, at: np.ndarray, size: int, which: int = 0) -> np.ndarray:
-        """Fingerprints of the runs of ``size`` words from the words ``at`` on; the last bits tell sizes apart."""
+    def _mixed(self, at: np.ndarray, size: int, which: int) -> np.ndarray:
         run = (self.sums[which][at + size] - self.sums[which][at]) * self.shifts[which][at]
-        mixed = scramble(scramble(run) + self.seeds[at])
-        return mixed if which else mixed & self.mask | np.uint64(size)
+        return scramble(scramble(run) + self.seeds[at])
+
+    def keys(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Fingerprints of the runs of ``size`` words from the words ``at`` on; the last bits tell sizes apart."""
+        return self._mixed(at, size, 0) & self.mask | np.uint64(size)
+
+    def checks(self, at: np.ndarray, size: int) -> np.ndarray:
+        """Second fingerprints of the same runs."""
+        return self._mixed(at, size, 1).astype(np.uint32).view(np.int32)
 
 
 @dataclass
@@ -112,7 +120,7 @@ def _counter(sizes: tuple[int, ...], frequent: Broadcast | None, bits: int) -> C
                 at = frequent.value.starts(phrases, size) if frequent else np.arange(len(phrases.left))
                 if not len(at):
                     continue
-                keys, check = phrases.keys(at, size), phrases.keys(at, size, 1).view(np.int64)
+                keys, check = phrases.keys(at, size), phrases.checks(at, size)
                 order = np.argsort(keys)
                 first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
                 n, least, most = np.diff(np.append(first, len(at))), *(f.reduceat(check[order], first) for f in (np.minimum, np.maximum))
@@ -138,15 +146,14 @@ def _speller(everywhere: list[int] | None, bits: int) -> Callable:
                 at = np.flatnonzero(phrases.left >= size)
                 keys = phrases.keys(at, size).view(np.int64)
                 met = np.isin(keys, asked)
-                check = phrases.keys(at[met], size, 1)
-                distinct, first, n = np.unique(np.stack([keys[met].view(np.uint64), check]), axis=1, return_index=True, return_counts=True)
-                for i, other, count in zip(np.flatnonzero(met)[first].tolist(), distinct[1].view(np.int64).tolist(), n.tolist(), strict=True):
+                distinct, first, n = np.unique(np.stack([keys[met], phrases.checks(at[met], size)]), axis=1, return_index=True, return_counts=True)
+                for i, other, count in zip(np.flatnonzero(met)[first].tolist(), distinct[1].tolist(), n.tolist(), strict=True):
                     word, row = at[i], int(phrases.text[at[i]])
                     data, words = phrases.texts[row].as_buffer(), range(word, word + size)
                     said = b" ".join(data[int(phrases.words.starts[w]) : int(phrases.words.ends[w])].to_pybytes() for w in words)
                     rows.append((int(keys[i]), other, part.column(2)[row].as_py(), said.decode(), count))
             columns = list(zip(*rows, strict=True)) or [[]] * 5
-            types = (pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64())
+            types = (pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=["phrase", "check", "lang", "text", "n"])
 
     return spell
@@ -173,7 +180,7 @@ def frequent_phrases(docs: DataFrame, least: int, id_col: str = "doc_id", text_c
     """
     spark = docs.sparkSession
     text, lang = F.coalesce(F.col(f"`{text_col}`"), F.lit("")), F.coalesce(F.col(f"`{lang_col}`"), F.lit("und"))
-    texts = docs.select(F.xxhash64(F.col(f"`{id_col}`"), text).alias("doc"), text.alias("text"), lang.alias("lang"))
+    texts = docs.select(F.hash(F.col(f"`{id_col}`"), text).alias("doc"), text.alias("text"), lang.alias("lang"))
     frequent, levels = None, []
     for sizes in LEVELS:
         stored = new_folder(spark, "phrases")
