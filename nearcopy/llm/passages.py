@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from nearcopy.llm.jaccard_join import runs
 from nearcopy.llm.words import Words, as_rows, scramble, shingles, slices, split_words
+from nearcopy.sources.workspace import new_folder
 
 SHINGLE = 5
 # Hash functions, and how many of them must agree before texts are compared.
@@ -51,7 +52,7 @@ MARGIN = 600
 
 WINDOWS = "key long, id long, low long, middle long, high long, left long, right long"
 MEETINGS = "id long, start long, end long, of_id long, of_start long, of_end long, hashes int"
-PASSAGES = "id long, start long, end long, n_words long, of_id long, of_start long, of_end long"
+PASSAGES = "id long, start long, end long, n_words long, of_id long, of_start long, of_end long, text_hash long"
 
 _LOW = np.uint64(0xFFFFFFFF)
 _STEP = 0x9E3779B1
@@ -335,7 +336,7 @@ def _verified(threshold: float, min_words: int) -> Callable:
                 # Stretches are cut at bytes and may begin inside a character; only words matter here.
                 sides = [split_words(part.column(c).cast(pa.large_binary()).view(pa.large_string())) for c in (2, 5)]
                 (ours, our_rows), (theirs, their_rows) = (shingles(s, SHINGLE) for s in sides)
-                ids, starts, of_ids, of_starts = (part.column(c).to_numpy() for c in (0, 1, 3, 4))
+                ids, starts, of_ids, of_starts, hashes = (part.column(c).to_numpy() for c in (0, 1, 3, 4, 6))
                 rows = []
                 for i in range(part.num_rows):
                     mine, other = ours[our_rows[i] : our_rows[i + 1]], theirs[their_rows[i] : their_rows[i + 1]]
@@ -352,6 +353,7 @@ def _verified(threshold: float, min_words: int) -> Callable:
                                 of_ids[i],
                                 of_starts[i] + b.starts[b_rows + of_first],
                                 of_starts[i] + b.ends[min(b_rows + of_last + SHINGLE, b.rows[i + 1]) - 1],
+                                hashes[i],
                             )
                         )
                 if rows:
@@ -367,12 +369,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     shingles is at least ``threshold``. "Earlier" means in a document of smaller
     id; what a document repeats of itself is left alone. One row per passage and the passage it
     repeats: ``id``, ``start`` and ``end`` (bytes of the UTF-8 text, ending after
-    the last word), ``n_words``, and ``of_id``, ``of_start``, ``of_end``. Rows
-    may overlap. NULL and short texts have no passages. Ids are expected to be
-    unique; of rows that repeat an id, one is read.
+    the last word), ``n_words``, ``of_id``, ``of_start``, ``of_end``, and
+    ``text_hash``, which tells texts apart where rows repeat an id. Such rows are
+    not compared with each other. Rows may overlap. NULL and short texts have no
+    passages.
     """
+    spark = docs.sparkSession
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").alias("text")).where("id is not null and text is not null")
-    met = (
+    # Stored, so that the shuffled windows can go before the texts are shuffled.
+    stored = new_folder(spark, "meetings")
+    (
         texts.mapInArrow(_windows(min_words), WINDOWS)
         .repartition("key")
         .sortWithinPartitions("key", "id", "middle")
@@ -386,24 +392,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             F.bit_count(F.bit_or("hashes")).alias("n_hashes"),
         )
         .where(F.col("n_hashes") >= ENOUGH)
+        .write.parquet(stored)
     )
-
-    def stretch(text_id: str, start: str, end: str, mine: bool) -> Column:
-        low = F.greatest(F.col(start) - MARGIN, F.lit(0)).alias("low")
-        return F.struct(F.col(text_id).alias("text_id"), F.lit(mine).alias("mine"), low, (F.col(end) + MARGIN).alias("high"))
-
-    both = F.array(stretch("id", "start", "end", True), stretch("of_id", "of_start", "of_end", False))
-    piece = F.expr("substring(cast(text as binary), cast(low + 1 as int), cast(high - low as int))")
-    pieces = (
-        met.select("id", "of_id", F.inline(both))
-        .join(texts.withColumnRenamed("id", "text_id"), "text_id")
-        .select("id", "of_id", "mine", F.struct("low", piece.alias("piece")).alias("part"))
-        .groupBy("id", "of_id")
-        .agg(F.max(F.when(F.col("mine"), F.col("part"))).alias("a"), F.max(F.when(~F.col("mine"), F.col("part"))).alias("b"))
+    met = spark.read.parquet(stored)
+
+    def stretch(start: str, end: str) -> tuple[Column, Column]:
+        low = F.greatest(F.col(start) - MARGIN, F.lit(0))
+        return low, F.substring(F.col("text").cast("binary"), (low + 1).cast("int"), (F.col(end) + MARGIN - low).cast("int"))
+
+    # Both joins read the texts by id and share one shuffle of them.
+    of_low, other = stretch("of_start", "of_end")
+    others = met.join(texts.withColumnRenamed("id", "of_id"), "of_id").select("id", "start", "end", "of_id", of_low.alias("of_low"), other.alias("other"))
+    low, mine = stretch("start", "end")
+    return (
+        others.join(texts, "id")
+        .select("id", low.alias("low"), mine.alias("mine"), "of_id", "of_low", "other", F.xxhash64("text").alias("text_hash"))
+        .mapInArrow(_verified(threshold, min_words), PASSAGES)
     )
-    return pieces.select(
-        "id", F.col("a.low").alias("start"), F.col("a.piece").alias("mine"), "of_id", F.col("b.low").alias("of_start"), F.col("b.piece").alias("other")
-    ).mapInArrow(_verified(threshold, min_words), PASSAGES)
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = 50, threshold: float = 0.8) -> DataFrame:
@@ -413,7 +418,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spans = (
         repeated_passages(docs, id_col, text_col, min_words, threshold)
-        .groupBy(F.col("id").alias("span_id"))
+        .groupBy(F.col("id").alias("span_id"), "text_hash")
         .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
     )
     data = F.encode(F.col("said"), "UTF-8")
@@ -428,7 +433,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         lambda s: F.concat(s["kept"], _part(data, s["at"], F.octet_length(data).cast("long"))),
     )
     text = F.when(F.col("spans").isNull(), F.col("said")).otherwise(F.decode(kept, "UTF-8"))
-    cut = as_rows(docs, id_col, text_col).join(spans, F.col("key") == F.col("span_id"), "left")
+    cut = as_rows(docs, id_col, text_col).join(spans, (F.col("key") == F.col("span_id")) & (F.xxhash64("said") == F.col("text_hash")), "left")
     left = cut.where(F.col("spans").isNull() | text.rlike(r"[^\x20\x09-\x0D]"))
     return left.select(*[text.alias(c) if c == text_col else F.col(f"row.`{c}`") for c in docs.columns])
 

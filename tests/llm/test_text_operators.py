@@ -189,3 +189,13 @@ def test_packed_pieces_cover_every_token_within_the_limits(docs):
         own.sort(key=lambda r: r["offset"])
         assert [r["offset"] for r in own] == [sum(p["length"] for p in own[:i]) for i in range(len(own))]
         assert sum(r["length"] for r in own) <= 256 and len(own) <= 4 and sum(r["loss_tokens"] for r in own) <= 200
+
+
+def test_passages_of_rows_that_repeat_an_id_are_cut_from_their_own_text_only(spark):
+    rng = random.Random(12)
+    text = lambda n: " ".join("".join(rng.choices("äbcdé", k=5)) for _ in range(n))
+    passage, other = text(80), text(200)
+    rows = [(1, f"{text(30)} {passage} {text(30)}"), (2, f"{text(50)} {passage} {text(9)}"), (2, other), (None, passage)]
+    got = {(r.doc_id, r.text) for r in without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (2, other) in got and (None, passage) in got and len(got) == 4
+    assert sum(passage in said for _, said in got) == 2
