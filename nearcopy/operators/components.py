@@ -6,6 +6,11 @@ join; the number of rounds grows with the logarithm of the component size, not
 its diameter. Each round's edges are written as a reliable checkpoint to the
 session's shared checkpoint folder, so lineage stays short and a lost executor
 only costs the current round.
+
+A large cluster soon hangs on one centre. Minima are combined before they are
+shuffled, and they are stored before the neighbours are joined with them: the
+join then reads two plain shuffles, of which adaptive execution splits a centre's
+neighbours over as many tasks as they fill.
 """
 
 from __future__ import annotations
@@ -22,9 +27,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     adjacent = _both_ways(edges)
-    lowest = adjacent.groupBy("u").agg(F.min("v").alias("_m")).withColumn(
-        "_m", F.least("u", "_m")
-    )
+    lowest = adjacent.groupBy("u").agg(F.min("v").alias("_m")).select("u", F.least("u", "_m").alias("_m")).checkpoint()
     return (
         adjacent.where(F.col("v") > F.col("u"))
         .join(lowest, "u")
@@ -35,7 +38,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     oriented = edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v"))
-    lowest = oriented.groupBy("u").agg(F.min("v").alias("_m"))
+    lowest = oriented.groupBy("u").agg(F.min("v").alias("_m")).checkpoint()
     neighbours = oriented.join(lowest, "u").where(F.col("v") != F.col("_m"))
     moved = neighbours.select(F.col("v").alias("u"), F.col("_m").alias("v"))
     own = lowest.select("u", F.col("_m").alias("v"))
