@@ -4,26 +4,24 @@
 every pair whose signatures agree in a share ``>= t`` of positions. Both are
 exact for ``0 < t``: they only prune pairs that provably cannot qualify.
 
-**Jaccard, prefix filter** (Bayardo, Ma and Srikant, WWW 2007; Vernica, Carey
-and Li, SIGMOD 2010). Order every set's shingles by rising document frequency.
-If ``J(A, B) >= t`` then the first ``|A| - floor(t|A|) + 1`` shingles of ``A``
-and the first ``|B| - floor(t|B|) + 1`` of ``B`` share at least one shingle.
-Only these prefixes are joined, so a shingle held by a large part of the
-corpus (a shared footer) is almost never joined on; candidates also need
-``min(|A|,|B|) / max(|A|,|B|) >= t`` and are verified on the full sets.
-
-**Jaccard, inverted index.** Join all shingles and count matches per pair. Its
-cost is the sum of squared shingle frequencies, fine for small corpora but
-quadratic in common shingles.
-
-``method="auto"`` measures that cost with one aggregate and takes the inverted
-index only while it stays within ``INDEX_ROWS_PER_TOKEN`` join rows per shingle
-occurrence; a corpus with widely shared shingles gets the prefix filter.
+**Jaccard, prefix and position.** Order every set's shingles by rising document
+frequency. If ``J(A, B) >= t`` then the first ``|A| - floor(t|A|) + 1`` shingles
+of ``A`` and the first ``|B| - floor(t|B|) + 1`` of ``B`` share at least one
+(Bayardo, Ma and Srikant, WWW 2007). Only these prefixes are joined, so a shingle
+held by a large part of the corpus (a shared footer) is almost never joined on.
+Where a shared shingle stands in both sets bounds what can still follow it in
+both (Xiao, Wang, Lin and Yu, "Efficient Similarity Joins for Near Duplicate
+Detection", WWW 2008); pairs that can no longer reach the threshold leave before
+any set is fetched, and the rest are verified on the full sets. Shingles of one
+document only never leave the first aggregate: they count as positions.
 
 **Estimate, pigeonhole blocks.** With ``H`` positions and ``m`` the least
 integer with ``m/H >= t``, a qualifying pair differs in at most ``H - m``
 positions, so among ``H - m + 1`` disjoint blocks at least one is identical.
-Pairs sharing a whole block are verified on the full signature.
+Pairs sharing a whole block are verified on the full signature. At a loose
+threshold blocks shrink to single positions and hardly select anything; then
+pairs are joined on position and value instead, and the number of joined rows
+of a pair is its score.
 
 Both run on families of identical values (see ``pairs.collapse``) and expand
 the result afterwards.
@@ -61,16 +59,6 @@ def _size_ratio_ok(t: float):
     return F.least("n_a", "n_b") / F.greatest("n_a", "n_b") >= F.lit(t)
 
 
-def _jaccard_rep_pairs_index(reps: DataFrame, t: float, hot_rows: int) -> DataFrame:
-    tokens = reps.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("x"))
-    shared = self_pairs(tokens, ["x"], carry=["n"], hot_rows=hot_rows).where(_size_ratio_ok(t))
-    counted = shared.groupBy("id_a", "id_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("inter"))
-    union = F.col("n_a") + F.col("n_b") - F.col("inter")
-    return counted.select(
-        "id_a", "id_b", "inter", union.alias("union_size"), (F.col("inter") / union).alias("sim")
-    ).where(F.col("sim") >= F.lit(t))
-
-
 def prefix_length(n, t: float):
     """Shingles of a set of size ``n`` that its prefix must keep at threshold ``t``.
 
@@ -79,62 +67,38 @@ def prefix_length(n, t: float):
     return F.least(n, n - F.floor(F.lit(t) * n - F.lit(1e-9)) + 1)
 
 
-def _jaccard_rep_pairs_prefix(reps: DataFrame, t: float, hot_rows: int) -> DataFrame:
+def prefix_rows(reps: DataFrame, t: float) -> DataFrame:
+    """``id, n, x, place``: the shared shingles in each set's prefix and where they stand in the set."""
     tokens = reps.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("x"))
-    frequency = tokens.groupBy("x").agg(F.count(F.lit(1)).alias("df"))
-    ranked = tokens.join(frequency, "x").withColumn(
-        "_rank", F.row_number().over(Window.partitionBy("id").orderBy("df", "x"))
+    frequency = tokens.groupBy("x").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > 1)
+    own = Window.partitionBy("id")
+    # Shingles that no other document has come first.
+    place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("df", "x"))
+    ranked = tokens.join(frequency, "x").select("id", "n", "x", place.alias("place"))
+    return ranked.where(F.col("place") <= prefix_length(F.col("n"), t))
+
+
+def _rep_pairs(families: Families, t: float, hot_rows: int) -> DataFrame:
+    """``id_a, id_b, inter, union_size, sim``: pairs of family representatives with exact Jaccard ``>= t``."""
+    met = self_pairs(prefix_rows(families.reps, t), ["x"], carry=["n", "place"], hot_rows=hot_rows)
+    # J >= t needs this many common shingles; slightly less errs on the safe side.
+    needed = F.lit(t / (1 + t)) * (F.col("n_a") + F.col("n_b")) - F.lit(1e-6)
+    upto, behind = F.least("place_a", "place_b"), F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))
+    candidates = (
+        met.where(_size_ratio_ok(t) & (upto + behind >= needed))
+        .groupBy("id_a", "id_b", "n_a", "n_b")
+        .agg(F.count(F.lit(1)).alias("met"), F.max("place_a").alias("place_a"), F.max("place_b").alias("place_b"))
+        .where(F.col("met") + behind >= needed)
+        .select("id_a", "id_b")
     )
-    prefixes = ranked.where(F.col("_rank") <= prefix_length(F.col("n"), t)).select("id", "n", "x")
-    shared = self_pairs(prefixes, ["x"], carry=["n"], hot_rows=hot_rows)
-    candidates = shared.where(_size_ratio_ok(t)).select("id_a", "id_b").distinct()
-    sides = attach_sides(candidates, reps, "shingles")
+    sides = attach_sides(candidates, families.reps, "shingles")
     inter = F.size(F.array_intersect("shingles_a", "shingles_b"))
-    scored = sides.select(
-        "id_a",
-        "id_b",
-        inter.alias("inter"),
-        (F.size("shingles_a") + F.size("shingles_b") - inter).alias("union_size"),
-    ).withColumn("sim", F.col("inter") / F.col("union_size"))
-    return scored.where(F.col("sim") >= F.lit(t))
-
-
-# The inverted index is used while its join produces at most this many rows
-# per shingle occurrence on average; beyond that the prefix filter is used.
-INDEX_ROWS_PER_TOKEN = 16
+    union = F.size("shingles_a") + F.size("shingles_b") - inter
+    scored = sides.select("id_a", "id_b", inter.alias("inter"), union.alias("union_size"))
+    return scored.withColumn("sim", F.col("inter") / F.col("union_size")).where(F.col("sim") >= F.lit(t))
 
 
-def index_join_rows(reps: DataFrame) -> tuple[int, int]:
-    """Rows the inverted-index join would produce, and the number of shingle occurrences.
-
-    One aggregate over shingle frequencies; only two numbers reach the driver.
-    """
-    frequency = reps.select(F.explode("shingles").alias("x")).groupBy("x").agg(F.count(F.lit(1)).alias("df"))
-    row = frequency.agg(
-        F.coalesce(F.sum(F.col("df") * (F.col("df") - 1) / 2), F.lit(0)).alias("pairs"),
-        F.coalesce(F.sum("df"), F.lit(0)).alias("tokens"),
-    ).first()
-    return int(row["pairs"]), int(row["tokens"])
-
-
-def choose_method(reps: DataFrame) -> str:
-    """``index`` when the inverted-index join stays near-linear, else ``prefix``."""
-    pairs, tokens = index_join_rows(reps)
-    return "index" if pairs <= INDEX_ROWS_PER_TOKEN * max(tokens, 1) else "prefix"
-
-
-def _rep_pairs(families: Families, t: float, method: str, hot_rows: int) -> DataFrame:
-    """Pairs of family representatives with exact Jaccard ``>= t``, sizes included."""
-    if method == "auto":
-        method = choose_method(families.reps)
-    if method == "prefix":
-        return _jaccard_rep_pairs_prefix(families.reps, t, hot_rows)
-    if method == "index":
-        return _jaccard_rep_pairs_index(families.reps, t, hot_rows)
-    raise ValueError(f"unknown Jaccard join method {method!r}")
-
-
-def jaccard_links(families: Families, t: float, method: str = "auto", hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+def jaccard_links(families: Families, t: float, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
     """``id_a, id_b``: links that connect the same documents as all pairs with Jaccard ``>= t`` do.
 
     Representatives are linked to each other and every other member to its own
@@ -142,7 +106,7 @@ def jaccard_links(families: Families, t: float, method: str = "auto", hot_rows:
     ``F(F-1)/2`` pairs. A document has a link exactly if it is in some pair.
     """
     _check_threshold(t)
-    across = _rep_pairs(families, t, method, hot_rows).select("id_a", "id_b")
+    across = _rep_pairs(families, t, hot_rows).select("id_a", "id_b")
     if t > 1:
         return across
     within = families.shared_members.where(F.col("rep") != F.col("id"))
@@ -152,7 +116,6 @@ def jaccard_links(families: Families, t: float, method: str = "auto", hot_rows:
 def jaccard_pairs(
     shingled: DataFrame,
     t: float,
-    method: str = "auto",
     families: Families | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
@@ -163,7 +126,7 @@ def jaccard_pairs(
     _check_threshold(t)
     if families is None:
         families = collapse(_sets(shingled), "shingles")
-    across = expand(_rep_pairs(families, t, method, hot_rows), families, within_sim=None)
+    across = expand(_rep_pairs(families, t, hot_rows), families, within_sim=None)
     if t > 1:
         return across
     sizes = families.reps.select(F.col("id").alias("rep"), F.size("shingles").alias("_n"))
@@ -184,7 +147,6 @@ def jaccard_pairs(
 def jaccard_join(
     shingled: DataFrame,
     t: float,
-    method: str = "auto",
     families: Families | None = None,
     hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
@@ -193,7 +155,7 @@ def jaccard_join(
     ``shingled`` has ``id`` and ``shingles``; documents without shingles take
     no part. Each pair appears once with ``id_a < id_b``.
     """
-    return jaccard_pairs(shingled, t, method, families, hot_rows).select("id_a", "id_b", "sim")
+    return jaccard_pairs(shingled, t, families, hot_rows).select("id_a", "id_b", "sim")
 
 
 def least_agreeing(num_hashes: int, t: float) -> int | None:
@@ -219,6 +181,14 @@ def signature_families(signatures: DataFrame) -> Families:
     return collapse(signatures.select("id", "signature"), "signature")
 
 
+def _agreeing_reps(reps: DataFrame, t: float, num_hashes: int, hot_rows: int) -> DataFrame:
+    """``id_a, id_b, sim`` of representatives, counted from the positions at which they agree."""
+    values = reps.select("id", F.posexplode("signature").alias("position", "value"))
+    met = self_pairs(values, ["position", "value"], hot_rows=hot_rows)
+    scored = met.groupBy("id_a", "id_b").agg((F.count(F.lit(1)) / F.lit(num_hashes)).alias("sim"))
+    return scored.where(F.col("sim") >= F.lit(t))
+
+
 def minhash_join(
     signatures: DataFrame,
     t: float,
@@ -237,6 +207,8 @@ def minhash_join(
     if blocks is None:
         empty = families.reps.sparkSession.createDataFrame([], "id_a string, id_b string, sim double")
         return empty
+    if num_hashes < 2 * len(blocks):
+        return expand(_agreeing_reps(families.reps, t, num_hashes, hot_rows), families, within_sim=1.0)
     keyed = F.array(
         *[
             F.struct(

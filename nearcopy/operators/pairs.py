@@ -10,14 +10,14 @@ Two tools shared by every similarity join:
   family pair with each other at similarity 1. Expansion uses inner joins
   against a member row for every document, so adaptive execution can split a
   huge family on either side of the join.
-* **Salted self-pairs.** Rows sharing a key are paired with an equi-join on the
-  key. A key with more than ``hot_rows`` rows is split into ``g`` chunks by a
-  hash of the id; each row is copied once per chunk, keyed by the chunk pair,
-  so one hot key becomes ``g(g+1)/2`` join keys of bounded size and each pair is
-  still produced exactly once. Only hot keys are salted. Which keys are hot is
-  found by one aggregate before the join is planned: none means a plain
-  equi-join; up to ``MAX_BROADCAST_HOT_KEYS`` are collected and broadcast (a
-  size known to be small); more are joined by shuffle.
+* **Dealt self-pairs.** Rows sharing a key are paired with an equi-join on the
+  key. One aggregate counts the rows of every key, and the counts are joined
+  back: rows that are alone with their key leave there. A key with more than
+  ``hot_rows`` rows is dealt into ``g`` chunks by a hash of the id; each row is
+  copied once per chunk, keyed by the chunk pair, so one hot key becomes
+  ``g(g+1)/2`` join keys of bounded size and each pair is still produced exactly
+  once. All of this is part of the plan: nothing runs before the caller's action,
+  and nothing reaches the driver.
 """
 
 from __future__ import annotations
@@ -90,29 +90,6 @@ def collapse(df: DataFrame, value_col: str) -> Families:
     return Families(reps, members)
 
 
-# Most hot keys whose chunk counts are broadcast; beyond this they are joined by shuffle.
-MAX_BROADCAST_HOT_KEYS = 100_000
-
-
-def _hot_keys(df: DataFrame, keys: list[str], hot_rows: int) -> tuple[DataFrame | None, bool]:
-    """Keys with more than ``hot_rows`` rows and their chunk counts ``_g``.
-
-    Returns ``(None, True)`` when there is no hot key, ``(small frame, True)``
-    when at most ``MAX_BROADCAST_HOT_KEYS`` are hot (collected, so its size is
-    known and it can be broadcast), or ``(frame, False)`` for more.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.where(F.col("_n") > hot_rows).select(
-        *keys, F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int").alias("_g")
-    )
-    found = hot.limit(MAX_BROADCAST_HOT_KEYS + 1).collect()
-    if not found:
-        return None, True
-    if len(found) <= MAX_BROADCAST_HOT_KEYS:
-        return df.sparkSession.createDataFrame(found, hot.schema), True
-    return hot, False
-
-
 def self_pairs(
     df: DataFrame,
     keys: Sequence[str],
@@ -123,40 +100,26 @@ def self_pairs(
 
     Returns the key columns, ``id_a``, ``id_b`` and each ``carry`` column as
     ``<name>_a`` and ``<name>_b``. A pair sharing several keys appears once per
-    key. Hot keys are salted as described in the module docstring; finding
-    them is one aggregate run before the pair join is planned.
+    key. Keys with many rows are dealt out as described in the module docstring.
     """
     keys = list(keys)
-    out = [*keys, "id_a", "id_b"] + [f"{c}_{s}" for c in carry for s in ("a", "b")]
-    hot, small = _hot_keys(df, keys, hot_rows)
-
-    def side(frame: DataFrame, suffix: str, salt: list[str]) -> DataFrame:
-        cols = [F.col(k) for k in keys] + [F.col(c) for c in salt]
-        if salt:
-            cols.append(F.col("_c").alias(f"_c_{suffix}"))
-        cols.append(F.col("id").alias(f"id_{suffix}"))
-        cols.extend(F.col(c).alias(f"{c}_{suffix}") for c in carry)
-        return frame.select(*cols)
-
-    if hot is None:
-        joined = side(df, "a", []).join(side(df, "b", []), keys)
-        return joined.where(F.col("id_a") < F.col("id_b")).select(*out)
-
-    salted = (
-        df.join(F.broadcast(hot) if small else hot, keys, "left")
-        .withColumn("_g", F.coalesce(F.col("_g"), F.lit(1)))
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    dealt = (
+        df.join(sizes, keys)
+        .withColumn("_g", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int"))
         .withColumn("_c", F.pmod(F.xxhash64(F.col("id")), F.col("_g")).cast("int"))
         .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_g") - 1)))
-        .withColumn("_lo", F.least("_c", "_j"))
-        .withColumn("_hi", F.greatest("_c", "_j"))
-    )
-    a, b = side(salted, "a", ["_lo", "_hi"]), side(salted, "b", ["_lo", "_hi"])
-    joined = a.join(b, keys + ["_lo", "_hi"])
-    own_chunk_pair = ((F.col("_c_a") == F.col("_lo")) & (F.col("_c_b") == F.col("_hi"))) | (
-        (F.col("_c_b") == F.col("_lo")) & (F.col("_c_a") == F.col("_hi"))
+        .select(*keys, "id", *carry, "_c", F.least("_c", "_j").alias("_lo"), F.greatest("_c", "_j").alias("_hi"))
     )
-    kept = joined.where((F.col("id_a") < F.col("id_b")) & own_chunk_pair)
-    return kept.select(*out)
+
+    def side(suffix: str) -> DataFrame:
+        renamed = {c: f"{c}_{suffix}" for c in ("id", "_c", *carry)}
+        return dealt.withColumnsRenamed(renamed)
+
+    # Within a chunk pair, rows of one chunk meet those of the other; within a chunk's own pair, all meet.
+    apart = (F.col("_c_a") != F.col("_c_b")) | (F.col("_lo") == F.col("_hi"))
+    joined = side("a").join(side("b"), [*keys, "_lo", "_hi"]).where((F.col("id_a") < F.col("id_b")) & apart)
+    return joined.select(*keys, "id_a", "id_b", *[f"{c}_{s}" for c in carry for s in ("a", "b")])
 
 
 def expand(rep_pairs: DataFrame, families: Families, within_sim: float | None = 1.0) -> DataFrame:

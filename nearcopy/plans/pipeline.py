@@ -65,7 +65,6 @@ class SimilarityRun:
         settings: Settings = Settings(),
         hash_funcs: Sequence[HashFunc] | None = None,
         band_hash_funcs: Sequence[BandHash] | None = None,
-        jaccard_method: str = "auto",
         signature_method: str = "arrow",
         persist: bool = True,
         check_ids: bool = False,
@@ -75,7 +74,6 @@ class SimilarityRun:
         self.settings = settings
         self.hash_funcs = list(hash_funcs) if hash_funcs is not None else None
         self.band_hash_funcs = band_hash_funcs
-        self.jaccard_method = jaccard_method
         self.num_hashes = len(self.hash_funcs) if self.hash_funcs is not None else settings.num_hashes
         self._cached: list[DataFrame] = []
         shingled = drop_short(docs, settings.shingle_size).select("id", "n_words", "shingles")
@@ -129,9 +127,7 @@ class SimilarityRun:
 
     def jaccard_detail(self) -> DataFrame:
         """Exact Jaccard pairs with intersection and union sizes."""
-        return jaccard_pairs(
-            self.shingled, self.settings.threshold, self.jaccard_method, self.set_families()
-        )
+        return jaccard_pairs(self.shingled, self.settings.threshold, self.set_families())
 
     def jaccard(self) -> DataFrame:
         """``id_a, id_b, sim``: exact Jaccard ``>= t``."""
@@ -139,7 +135,7 @@ class SimilarityRun:
 
     def links(self) -> DataFrame:
         """``id_a, id_b``: as few links as connect what exact Jaccard ``>= t`` connects."""
-        return jaccard_links(self.set_families(), self.settings.threshold, self.jaccard_method)
+        return jaccard_links(self.set_families(), self.settings.threshold)
 
     def minhash(self) -> DataFrame:
         """``id_a, id_b, sim``: signature agreement ``>= t`` over all pairs."""

@@ -57,8 +57,7 @@ def test_joins_match_the_model(spark, seed, k, h, r, t):
     docs = corpus(seed)
     model = Model(docs, k, h, r)
     shingled = drop_short(frame(spark, docs), k).select("id", "shingles").cache()
-    for method in ("prefix", "index"):
-        assert as_dict(jaccard_join(shingled, t, method=method)) == model.jaccard(t)
+    assert as_dict(jaccard_join(shingled, t)) == model.jaccard(t)
     signatures = minhash_signatures(shingled, h).cache()
     assert as_dict(minhash_join(signatures, t, h)) == model.minhash(t)
     assert as_dict(lsh_join(signatures, r, t, h)) == model.lsh(t)
@@ -79,8 +78,7 @@ def test_salted_joins_match_unsalted(spark):
     docs = corpus(7, n=80)
     model = Model(docs, 2, 20, 3)
     shingled = drop_short(frame(spark, docs), 2).select("id", "shingles")
-    assert as_dict(jaccard_join(shingled, 0.3, method="index", hot_rows=2)) == model.jaccard(0.3)
-    assert as_dict(jaccard_join(shingled, 0.3, method="prefix", hot_rows=2)) == model.jaccard(0.3)
+    assert as_dict(jaccard_join(shingled, 0.3, hot_rows=2)) == model.jaccard(0.3)
     signatures = minhash_signatures(shingled, 20)
     assert as_dict(minhash_join(signatures, 0.15, 20, hot_rows=2)) == model.minhash(0.15)
 
@@ -150,8 +148,7 @@ def test_large_copy_family_with_tiny_chunks(spark):
     docs.update({f"s{i:02d}": [f"u{i}", "x", "y", "z"] for i in range(5)})
     model = Model(docs, 2, 20, 3)
     shingled = drop_short(frame(spark, docs), 2).select("id", "shingles")
-    for method in ("index", "prefix"):
-        assert as_dict(jaccard_join(shingled, 0.5, method=method, hot_rows=3)) == model.jaccard(0.5)
+    assert as_dict(jaccard_join(shingled, 0.5, hot_rows=3)) == model.jaccard(0.5)
     signatures = minhash_signatures(shingled, 20)
     assert as_dict(minhash_join(signatures, 0.5, 20, hot_rows=3)) == model.minhash(0.5)
     assert as_dict(lsh_join(signatures, 3, 0.5, 20, hot_rows=3)) == model.lsh(0.5)
@@ -179,3 +176,23 @@ def test_links_grow_linearly_with_a_copy_family(spark):
     links = jaccard_links(collapse(_sets(shingled), "shingles"), 0.5).collect()
     assert len(links) == 200
     assert components((r["id_a"], r["id_b"]) for r in links) == components(Model(docs, 2, 4, 2).jaccard(0.5))
+
+
+def test_planning_a_join_starts_no_job(spark):
+    shingled = drop_short(frame(spark, corpus(5)), 2).select("id", "shingles")
+    signatures = minhash_signatures(shingled, 20)
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("only-planning", "joins that are planned but not run")
+    try:
+        planned = [jaccard_join(shingled, 0.5), minhash_join(signatures, 0.8, 20), minhash_join(signatures, 0.15, 20), lsh_join(signatures, 3, 0.5, 20)]
+        assert not tracker.getJobIdsForGroup("only-planning")
+        planned[0].count()
+        assert tracker.getJobIdsForGroup("only-planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def test_a_loose_estimate_join_reads_signatures_once(spark):
+    signatures = minhash_signatures(drop_short(frame(spark, corpus(5)), 2), 20)
+    plan = minhash_join(signatures, 0.15, 20)._jdf.queryExecution().optimizedPlan().toString()
+    assert "signature_a" not in plan and "signature_b" not in plan
