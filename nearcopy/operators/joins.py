@@ -68,19 +68,19 @@ def prefix_length(n, t: float):
 
 
 def prefix_rows(reps: DataFrame, t: float) -> DataFrame:
-    """``id, n, x, place``: the shared shingles in each set's prefix and where they stand in the set."""
+    """``id, n, x, place, df``: the shared shingles in each set's prefix, where they stand in the set, and how many sets have them."""
     tokens = reps.select("id", F.size("shingles").alias("n"), F.explode("shingles").alias("x"))
     frequency = tokens.groupBy("x").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") > 1)
     own = Window.partitionBy("id")
     # Shingles that no other document has come first.
     place = F.col("n") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("df", "x"))
-    ranked = tokens.join(frequency, "x").select("id", "n", "x", place.alias("place"))
+    ranked = tokens.join(frequency, "x").select("id", "n", "x", place.alias("place"), "df")
     return ranked.where(F.col("place") <= prefix_length(F.col("n"), t))
 
 
 def _rep_pairs(families: Families, t: float, hot_rows: int) -> DataFrame:
     """``id_a, id_b, inter, union_size, sim``: pairs of family representatives with exact Jaccard ``>= t``."""
-    met = self_pairs(prefix_rows(families.reps, t), ["x"], carry=["n", "place"], hot_rows=hot_rows)
+    met = self_pairs(prefix_rows(families.reps, t), ["x"], carry=["n", "place"], hot_rows=hot_rows, size_col="df")
     # J >= t needs this many common shingles; slightly less errs on the safe side.
     needed = F.lit(t / (1 + t)) * (F.col("n_a") + F.col("n_b")) - F.lit(1e-6)
     upto, behind = F.least("place_a", "place_b"), F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b"))

@@ -95,18 +95,23 @@ def self_pairs(
     keys: Sequence[str],
     carry: Sequence[str] = (),
     hot_rows: int = DEFAULT_HOT_ROWS,
+    size_col: str | None = None,
 ) -> DataFrame:
     """Pairs of rows of ``df`` that share ``keys``, with ``id_a < id_b``.
 
     Returns the key columns, ``id_a``, ``id_b`` and each ``carry`` column as
     ``<name>_a`` and ``<name>_b``. A pair sharing several keys appears once per
     key. Keys with many rows are dealt out as described in the module docstring.
+    Where a column of ``df`` already bounds how many rows share the row's key,
+    ``size_col`` names it and nothing is counted.
     """
     keys = list(keys)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+    if size_col is None:
+        sized = df.join(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1), keys)
+    else:
+        sized = df.withColumnRenamed(size_col, "_n")
     dealt = (
-        df.join(sizes, keys)
-        .withColumn("_g", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int"))
+        sized.withColumn("_g", F.ceil(F.col("_n") / F.lit(hot_rows)).cast("int"))
         .withColumn("_c", F.pmod(F.xxhash64(F.col("id")), F.col("_g")).cast("int"))
         .withColumn("_j", F.explode(F.sequence(F.lit(0), F.col("_g") - 1)))
         .select(*keys, "id", *carry, "_c", F.least("_c", "_j").alias("_lo"), F.greatest("_c", "_j").alias("_hi"))
