@@ -127,6 +127,22 @@ def self_pairs(
     return joined.select(*keys, "id_a", "id_b", *[f"{c}_{s}" for c in carry for s in ("a", "b")])
 
 
+def matching_rows(left: DataFrame, right: DataFrame, keys: Sequence[str], hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Rows of ``left`` joined with the rows of ``right`` that share their ``keys``.
+
+    Apart from the keys, column names must differ. Of ``right``, only rows whose
+    keys ``left`` has take part. Where such a key has more than ``hot_rows`` rows
+    they are dealt into chunks, and the key's rows of ``left`` are copied to each.
+    """
+    keys = list(keys)
+    met = right.join(left.select(*keys).distinct(), keys, "left_semi")
+    sizes = met.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / F.lit(hot_rows)).cast("int").alias("_g"))
+    own = [F.col(c) for c in right.columns if c not in keys]
+    dealt = met.join(sizes, keys).withColumn("_c", F.pmod(F.xxhash64(*own), F.col("_g")).cast("int")).drop("_g")
+    copied = left.join(sizes, keys).withColumn("_c", F.explode(F.sequence(F.lit(0), F.col("_g") - 1))).drop("_g")
+    return copied.join(dealt, [*keys, "_c"]).drop("_c")
+
+
 def expand(rep_pairs: DataFrame, families: Families, within_sim: float | None = 1.0) -> DataFrame:
     """Turn pairs of representatives into pairs of documents.
 
