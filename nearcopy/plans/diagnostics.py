@@ -105,8 +105,15 @@ def common_shingles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def colliding_shingle_hashes(spark: SparkSession, folder: str) -> DataFrame:
-    """Shingle values reached by two or more distinct word-run texts."""
-    texts = shingle_texts(line_documents(spark, folder), 3).select("shingle", "text").distinct()
+    """Shingle values reached by two or more distinct word-run texts.
+
+    A value whose texts all have one 64-bit hash stands for one text. Only the
+    others, very few, have their texts compared.
+    """
+    runs = shingle_texts(line_documents(spark, folder), 3).select("shingle", "text")
+    said = F.xxhash64("text")
+    mixed = runs.groupBy("shingle").agg(F.min(said).alias("least"), F.max(said).alias("most")).where("least <> most")
+    texts = runs.join(mixed.select("shingle"), "shingle", "left_semi").distinct()
     counts = texts.groupBy("shingle").agg(F.count(F.lit(1)).cast("long").alias("n_texts"))
     return counts.where(F.col("n_texts") > 1)
 
