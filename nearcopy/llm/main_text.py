@@ -44,7 +44,17 @@ ENDS = {
     "tr": {"tr"},
     "option": {"option"},
 }
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:"[^"]*"|'[^']*'|[^'">])*)>""", re.DOTALL)
+# Tags as browsers read them: a quote opens a value only right after "=", and anywhere else it is part of a name or value.
+# Possessive repeats keep the time linear, also where quotes or tags are never closed.
+TAG = re.compile(
+    r"""
+    <!--(?:-?>|.*?(?:--!?>|\Z)) | <[!?][^>]*>
+    | <(/?)([a-zA-Z][a-zA-Z0-9]*+)
+      ((?:[ \t\n\f\r/=]++ | [^ \t\n\f\r/>=]++(?:[ \t\n\f\r]*+=[ \t\n\f\r]*+(?:"[^"]*+"|'[^']*+'|[^ \t\n\f\r>]*+))?+)*+)
+      (?:>|\Z)
+    """,
+    re.DOTALL | re.VERBOSE,
+)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 TAG_GROUPS = [
@@ -298,6 +308,13 @@ def extract(sources: list[str | None], trees: list[Tree]) -> list[str]:
     return texts
 
 
+def _page_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for source in batch.column(0):
+            words = {w for _, text in Page(source.as_py()).runs for w in text.split()}
+            yield pa.RecordBatch.from_arrays([pa.array(sorted(words), pa.string())], names=["word"])
+
+
 def _extractor(trees: list[Tree]) -> Callable:
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -319,6 +336,6 @@ def main_texts(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     """
     columns = pages.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{url_col}`").alias("url"), F.col(f"`{html_col}`").alias("html"))
     chosen = columns.where("html is not null").select("id", F.xxhash64("id").alias("order")).orderBy("order").limit(sample_pages)
-    said = columns.join(F.broadcast(chosen), "id").select(F.substring("html", 1, 20000)).collect()
-    words = sorted({w for row in said for _, text in Page(row[0]).runs for w in text.split()}) or ["word"]
+    said = columns.join(F.broadcast(chosen), "id").select("html").mapInArrow(_page_words, "word string").distinct()
+    words = sorted(row.word for row in said.collect()) or ["word"]
     return columns.mapInArrow(_extractor(train(pages.sparkSession, words)), "id long, url string, text string")
