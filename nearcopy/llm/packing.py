@@ -18,7 +18,6 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -42,8 +41,9 @@ class Limits:
 PIECES = "id long, start long, length long, ids binary, example_tokens long, loss_tokens long, sequence_id long, offset long"
 # Examples waiting to be placed, and tokens they may hold together, per task.
 POOL_EXAMPLES, POOL_TOKENS = 2048, 4_000_000
-# Text read into one tokenizer call, and distinct words whose ids are remembered.
-SLICE_BYTES, REMEMBERED_WORDS = 4 << 20, 1_000_000
+# Text split into words at once, new words per tokenizer call, and distinct words whose ids are remembered.
+# A worker keeps the memory of its largest tokenizer call for later tasks, so the calls are small.
+SLICE_BYTES, NEW_WORDS, REMEMBERED_WORDS = 4 << 20, 4096, 1_000_000
 
 
 class WordTokenizer:
@@ -77,10 +77,11 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         new = [w for w in distinct if w not in self.known]
         if new:
-            encoded = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
+            calls = (new[at : at + NEW_WORDS] for at in range(0, len(new), NEW_WORDS))
+            encoded = [np.array(e.ids, np.uint32) for call in calls for e in self.tokenizer.encode_batch_fast(call, add_special_tokens=False)]
             self.known.update(zip(new, range(len(self.starts) - 1, len(self.starts) - 1 + len(new)), strict=True))
             lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(encoded), np.uint32, lengths.sum())])
+            self.ids = np.concatenate([self.ids, *encoded])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(lengths)])
         places = np.fromiter((self.known[w] for w in distinct), np.int64, len(distinct))[coded.indices.to_numpy()]
         lengths = self.starts[places + 1] - self.starts[places]
@@ -201,6 +202,7 @@ def pack(
                 yield from as_batch(packer)
         packer.pack()
         yield from as_batch(packer)
+        pa.default_memory_pool().release_unused()
 
     prompt = F.col(f"`{prompt_col}`") if prompt_col else F.lit(None)
     columns = examples.select(
