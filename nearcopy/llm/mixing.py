@@ -62,7 +62,7 @@ def source_targets(sizes: DataFrame, max_repeats: int = 3) -> DataFrame:
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_repeats: int = 3) -> DataFrame:
     """How much of each document the mix takes, one row per row of ``docs``.
 
-    Returns ``id``, ``source``, ``size`` (words), ``source_size``, ``target``
+    Returns ``id``, ``text_hash`` (tells texts apart that share an id or have none), ``source``, ``size`` (words), ``source_size``, ``target``
     (words wanted from its source), ``taken`` (words served, repeats counted)
     and ``finish_time`` (virtual time at which its first pass ends; order by it
     to read the mix evenly). The document being served when the budget ends is
@@ -70,8 +70,9 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     without words are never taken. Rows that repeat an id are separate rows.
     """
     sized = docs.select(
-        F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"), word_count(F.col(f"`{text_col}`")).alias("size")
-    ).withColumn("order", F.xxhash64("id", "size"))
+        F.col(f"`{id_col}`").alias("id"), F.col(f"`{source_col}`").alias("source"), word_count(F.col(f"`{text_col}`")).alias("size"),
+        F.xxhash64(F.col(f"`{text_col}`")).alias("text_hash"),
+    ).withColumn("order", F.xxhash64("id", "text_hash"))
     slot = F.pmod(F.col("order"), F.lit(SLOTS)).cast("int")
     sized = sized.withColumn("slot", slot)
 
@@ -85,7 +86,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
         .join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source")))
         .select(F.col("s.source").alias("of_source"), F.col("slot").alias("of_slot"), "slot_start", "source_size", "target")
     )
-    in_slot = Window.partitionBy("source", "slot").orderBy("order", "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    in_slot = Window.partitionBy("source", "slot").orderBy("order", "id", "text_hash").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     queued = (
         sized.withColumn("served", F.sum("size").over(in_slot))
         .join(starts, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("slot") == F.col("of_slot")))
@@ -99,6 +100,7 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
     )
     return queued.select(
         "id",
+        "text_hash",
         "source",
         "size",
         "source_size",
@@ -111,14 +113,16 @@ def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_
 def mixed_rows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", max_repeats: int = 3) -> DataFrame:
     """``docs`` as the mix reads them: each row as often as :func:`mix` takes it, to the nearest whole document.
 
-    Columns stay as they are. Rows that share an id are taken equally often.
+    Columns stay as they are. Rows without an id take part like all others. Rows
+    that share both id and text are taken equally often.
     """
     takes = (
         mix(docs, id_col, text_col, source_col, max_repeats)
         .where(F.col("taken") > 0)
-        .groupBy(F.col("id").alias("taken_id"))
+        .groupBy(F.col("id").alias("taken_id"), "text_hash")
         .agg(F.max(F.round(F.col("taken") / F.col("size")).cast("int")).alias("passes"))
         .where(F.col("passes") > 0)
     )
-    copies = as_rows(docs, id_col, text_col).join(takes, F.col("key") == F.col("taken_id"))
+    rows = as_rows(docs, id_col, text_col).select("key", F.xxhash64("said").alias("said_hash"), "row")
+    copies = rows.join(takes, F.col("key").eqNullSafe(F.col("taken_id")) & (F.col("said_hash") == F.col("text_hash")))
     return copies.select("row", F.explode(F.sequence(F.lit(1), F.col("passes")))).select("row.*")

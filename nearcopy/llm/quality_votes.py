@@ -79,8 +79,8 @@ def _counter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def fit(labelled: DataFrame, dimensions: int = 64, neighbours: int = 15) -> Voters:
     """Fit on ``label`` (0 or 1) and ``text``. The caller bounds the number of rows; their term counts are collected."""
     rows = labelled.select(F.col("label").cast("double"), "text").mapInArrow(_counter, "label double, counts binary").toPandas()
-    if rows.empty:
-        raise ValueError("no labelled documents to learn from")
+    if rows.empty:  # one undecided voter
+        return Voters(np.ones(TERMS, np.float32), np.zeros((TERMS, 1), np.float32), np.zeros((1, 1), np.float32), np.full(1, 0.5, np.float32), 1)
     counts = np.frombuffer(b"".join(rows["counts"]), np.float32).reshape(-1, TERMS)
     weights = (np.log((1 + len(counts)) / (1 + (counts > 0).sum(axis=0))) + 1).astype(np.float32)
     terms = weighted(counts, weights)
@@ -113,6 +113,7 @@ def quality_scores(
     Learns from at most ``examples`` labelled documents, chosen by a hash of
     their id, none of them held out. Only texts are inputs of a score. NULL and
     empty texts score like the labelled texts that are nearest to having no terms.
+    Without any labelled document, every score is 0.5.
     """
     sample = (
         labels.where(F.col(label_col).isNotNull() & ~held_out(id_col))

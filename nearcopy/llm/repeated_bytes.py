@@ -38,7 +38,8 @@ WIDTH = LENGTH - GRAM + 1
 # Positions hashed at once. Places inside a segment fit into 20 bits.
 SEGMENT = 1 << 19
 
-RUNS = "gram long, run long, id long, start long, last long, settled int"
+# A text is known by ``key`` (its id, if it has one) and ``mark`` (an even hash of it). A run that is settled has an odd mark.
+RUNS = "gram long, run long, key long, start long, last long, mark int"
 _PLACE = np.uint64((1 << 20) - 1)
 
 
@@ -98,7 +99,7 @@ def _run_finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _, offsets, buffer = texts.buffers()
             bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
             data = np.frombuffer(buffer or b"", np.uint8)[bounds[0] : bounds[-1]]
-            bounds, ids = bounds - bounds[0], part.column(0).to_numpy()
+            bounds, ids, marks = bounds - bounds[0], part.column(0).to_numpy(), part.column(2).to_numpy()
             for gram, run, start, last in anchored_runs(data, bounds[1:]):
                 text = np.searchsorted(bounds[1:], start, side="right")
                 # Runs that repeat within this part are settled here; one of each goes on to meet the rest.
@@ -110,8 +111,8 @@ def _run_finder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 gram = gram.copy()
                 gram[spare] = scramble(gram[spare] + ids[text[spare]].astype(np.uint64) * np.uint64(_BASE) + start[spare].astype(np.uint64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(gram.view(np.int64)), pa.array(run.view(np.int64)), pa.array(ids[text]), pa.array(start - bounds[text]), pa.array(last - bounds[text]), pa.array(settled)],
-                    names=["gram", "run", "id", "start", "last", "settled"],
+                    [pa.array(gram.view(np.int64)), pa.array(run.view(np.int64)), pa.array(ids[text]), pa.array(start - bounds[text]), pa.array(last - bounds[text]), pa.array(marks[text] | settled)],
+                    names=["gram", "run", "key", "start", "last", "mark"],
                 )
 
 
@@ -145,12 +146,13 @@ def _compared(batch: pa.RecordBatch, before: pa.RecordBatch | None, after: pa.Re
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per run: whether its positions are ``repeated``, and whether they have to be looked at ``singly``."""
     for batch, (gram_before, run_before), (gram_after, run_after) in with_neighbours(batches, 2):
-        repeated = run_before | run_after | (batch.column(5).to_numpy() == 1)
+        repeated = run_before | run_after | (batch.column(5).to_numpy() & 1 == 1)
         # At a change from one run to the next in a bucket, both sides may share part of their positions.
         singly = (gram_before & ~run_before) | (gram_after & ~run_after)
         rows = pa.array(repeated | singly)
-        columns = [batch.column(2), batch.column(3), batch.column(4), pa.array(repeated), pa.array(singly)]
-        yield pa.RecordBatch.from_arrays([pc.filter(c, rows) for c in columns], names=["id", "start", "last", "repeated", "singly"])
+        mark = pa.array(batch.column(5).to_numpy() & np.int32(-2))
+        columns = [batch.column(2), mark, batch.column(3), batch.column(4), pa.array(repeated), pa.array(singly)]
+        yield pa.RecordBatch.from_arrays([pc.filter(c, rows) for c in columns], names=["key", "mark", "start", "last", "repeated", "singly"])
 
 
 def _position_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,14 +166,17 @@ def _position_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 here = places[(places >= at) & (places < at + SEGMENT)]
                 if len(here):
                     hashed = Hashes(data[at : at + SEGMENT + LENGTH]).of(here - at, here - at + LENGTH)
-                    ids = np.full(len(here), batch.column(0)[row].as_py())
-                    yield pa.RecordBatch.from_arrays([pa.array(hashed.view(np.int64)), pa.array(ids), pa.array(here)], names=["hash", "id", "start"])
+                    keys = np.full(len(here), batch.column(0)[row].as_py(), np.int64)
+                    marks = np.full(len(here), batch.column(3)[row].as_py(), np.int32)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(hashed.view(np.int64)), pa.array(keys), pa.array(marks), pa.array(here)], names=["hash", "key", "mark", "start"]
+                    )
 
 
 def _equal_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, (before,), (after,) in with_neighbours(batches, 1):
         rows = pa.array(before | after)
-        yield pa.RecordBatch.from_arrays([pc.filter(batch.column(c), rows) for c in (1, 2, 2)], names=["id", "start", "last"])
+        yield pa.RecordBatch.from_arrays([pc.filter(batch.column(c), rows) for c in (1, 2, 3, 3)], names=["key", "mark", "start", "last"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,29 +206,32 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     "Anywhere" is any position of any text, the same one included; overlapping
     occurrences count. All strings are judged on the texts as given, so no copy
     stays. One row per document: ``id``, ``kept`` (the remaining bytes), and
-    ``starts`` and ``ends`` of the removed stretches. NULL counts as empty. Ids
-    must be unique; rows without one are left out.
+    ``starts`` and ``ends`` of the removed stretches. NULL counts as empty. Rows
+    that repeat an id, or have none, are documents of their own.
     """
-    # Both joins below read the texts by id; with one and the same filter they share one shuffle.
-    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).where("id is not null")
+    # Both joins below read the same columns of the texts by the same keys, so they share one shuffle.
+    texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text")).select(
+        F.coalesce("id", F.xxhash64("text")).alias("key"), "text", F.hash("text").bitwiseAND(F.lit(-2)).alias("mark"), "id"
+    )
     settled = (
         texts.mapInArrow(_run_finder, RUNS)
         .repartition("gram")
         .sortWithinPartitions("gram", "run")
-        .mapInArrow(_settle, "id long, start long, last long, repeated boolean, singly boolean")
+        .mapInArrow(_settle, "key long, mark int, start long, last long, repeated boolean, singly boolean")
     )
     stored = new_folder(docs.sparkSession, "runs")
     settled.write.parquet(stored)
     settled = docs.sparkSession.read.parquet(stored)
     span = F.struct("start", "last")
-    singly = settled.where("singly").groupBy("id").agg(F.collect_list(span).alias("runs"))
+    singly = settled.where("singly").groupBy("key", "mark").agg(F.collect_list(span).alias("runs"))
     equal = (
-        texts.join(singly, "id")
-        .select("id", "text", "runs")
-        .mapInArrow(_position_hashes, "hash long, id long, start long")
+        texts.join(singly, ["key", "mark"])
+        .select("key", "text", "runs", "mark", "id")
+        .mapInArrow(_position_hashes, "hash long, key long, mark int, start long")
         .repartition("hash")
         .sortWithinPartitions("hash")
-        .mapInArrow(_equal_positions, "id long, start long, last long")
+        .mapInArrow(_equal_positions, "key long, mark int, start long, last long")
     )
-    spans = settled.where("repeated").select("id", "start", "last").unionByName(equal).groupBy("id").agg(F.collect_list(span).alias("spans"))
-    return texts.join(spans, "id", "left").select("id", "text", "spans").mapInArrow(_cut, "id long, kept binary, starts array<long>, ends array<long>")
+    repeated = settled.where("repeated").select("key", "mark", "start", "last").unionByName(equal)
+    spans = repeated.groupBy("key", "mark").agg(F.collect_list(span).alias("spans"))
+    return texts.join(spans, ["key", "mark"], "left").select("id", "text", "spans").mapInArrow(_cut, "id long, kept binary, starts array<long>, ends array<long>")
