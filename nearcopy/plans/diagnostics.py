@@ -55,7 +55,7 @@ def corpus_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bucket_sizes(spark: SparkSession, folder: str) -> DataFrame:
-    return lsh_buckets(line_run(spark, folder).bands()).select("band", "bucket", "n_docs")
+    return lsh_buckets(line_run(spark, folder, persist=False).bands()).select("band", "bucket", "n_docs")
 
 
 def largest_lsh_buckets(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,7 @@ def candidate_pairs_per_band(spark: SparkSession, folder: str) -> DataFrame:
 
     Counted from bucket sizes as ``n(n-1)/2`` per bucket, without forming a pair.
     """
-    run = line_run(spark, folder)
+    run = line_run(spark, folder, persist=False)
     sizes = lsh_buckets(run.bands()).select("band", "n_docs")
     per_band = sizes.groupBy("band").agg(F.sum(F.col("n_docs") * (F.col("n_docs") - 1) / 2).alias("_n"))
     bands = spark.range(run.settings.n_bands).select(F.col("id").cast("int").alias("band"))

@@ -4,6 +4,7 @@ import os
 
 from nearcopy.plans import line_jobs
 from nearcopy.plans.corpora import shared_documents
+from nearcopy.plans.pipeline import Settings, SimilarityRun
 
 
 def physical(df):
@@ -29,3 +30,18 @@ def test_line_filter_reaches_the_scan(spark, data_dir):
     plan = physical(line_documents(spark, os.path.join(data_dir, "sf0.001")))
     assert "StringContains(value, )" in plan
     assert "PartialAggregate" in plan or plan.count("Aggregate") >= 2
+
+
+def test_a_self_join_of_a_run_shuffles_its_rows_once(spark):
+    # Made-up texts; without broadcasts the join shuffles as it does on large tables.
+    docs = spark.range(300).selectExpr("cast(id as string) id", "4 n_words", "array('a', string(id % 7), string(id % 11), 'b') words")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        run = SimilarityRun(docs, Settings(shingle_size=1, num_hashes=20))
+        for pairs in (run.jaccard(), run.minhash(), run.lsh()):
+            assert pairs.collect()
+            final = physical(pairs).split("== Initial Plan ==")[0]
+            assert "ReusedExchange" in final
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
