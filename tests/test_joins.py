@@ -18,7 +18,7 @@ from nearcopy.operators import (
     self_pairs,
     tokenize,
 )
-from nearcopy.operators.joins import _sets, jaccard_links, signature_blocks
+from nearcopy.operators.joins import _agreeing_reps, _sets, jaccard_links, signature_blocks
 from nearcopy.operators.pairs import collapse
 
 VOCAB = ["w%d" % i for i in range(12)] + ["Cat", "cat", "a;b", "é", "x"]
@@ -196,3 +196,14 @@ def test_a_loose_estimate_join_reads_signatures_once(spark):
     signatures = minhash_signatures(drop_short(frame(spark, corpus(5)), 2), 20)
     plan = minhash_join(signatures, 0.15, 20)._jdf.queryExecution().optimizedPlan().toString()
     assert "signature_a" not in plan and "signature_b" not in plan
+
+
+def test_loose_pairs_that_agree_too_rarely_leave_before_any_shuffle(spark):
+    # 40 signatures that all agree in their first value; only the first two agree in three.
+    rows = [(f"{i:02}", [7] + [100 * i + j for j in range(19)]) for i in range(40)]
+    rows[1][1][1:3] = rows[0][1][1:3]
+    reps = spark.createDataFrame(rows, "id string, signature array<int>")
+    met = _agreeing_reps(reps, 0.15, 20, hot_rows=8)
+    assert {tuple(r) for r in met.collect()} == {("00", "01")}
+    assert met.count() == 3  # once for each position: pairs have not been brought together
+    assert as_dict(minhash_join(reps, 0.15, 20)) == {("00", "01"): 0.15}
