@@ -18,7 +18,7 @@ from nearcopy.operators import (
     self_pairs,
     tokenize,
 )
-from nearcopy.operators.joins import _agreeing_reps, _sets, jaccard_links, signature_blocks
+from nearcopy.operators.joins import _agreeing_reps, _sets, jaccard_links, set_bitmaps, signature_blocks
 from nearcopy.operators.pairs import collapse
 
 VOCAB = ["w%d" % i for i in range(12)] + ["Cat", "cat", "a;b", "é", "x"]
@@ -207,3 +207,17 @@ def test_loose_pairs_that_agree_too_rarely_leave_before_any_shuffle(spark):
     assert {tuple(r) for r in met.collect()} == {("00", "01")}
     assert met.count() == 3  # once for each position: pairs have not been brought together
     assert as_dict(minhash_join(reps, 0.15, 20)) == {("00", "01"): 0.15}
+
+
+def test_bitmaps_differ_in_no_more_bits_than_sets_in_shingles(spark):
+    rng = random.Random(5)
+    sets = {str(i): rng.sample(range(-(2**31), 2**31), 90) for i in range(20)}
+    sets["near"] = sets["0"][:85] + [1, 2, 3]
+    found = set_bitmaps(spark.createDataFrame(list(sets.items()), "id string, shingles array<int>")).collect()
+    bits = {row["id"]: [value & (2**64 - 1) for value in row[1:]] for row in found}
+    for i in sets:
+        for j in sets:
+            differing = sum((x ^ y).bit_count() for x, y in zip(bits[i], bits[j]))
+            assert differing <= len(set(sets[i]) ^ set(sets[j]))
+            # Unrelated sets are told apart at Jaccard 0.8, where 20 shingles may differ.
+            assert differing > 20 or i == j or {i, j} == {"0", "near"}
