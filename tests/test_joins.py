@@ -18,7 +18,7 @@ from nearcopy.operators import (
     self_pairs,
     tokenize,
 )
-from nearcopy.operators.joins import _agreeing_reps, _sets, jaccard_links, set_bitmaps, signature_blocks
+from nearcopy.operators.joins import _agreeing_reps, _sets, jaccard_links, set_bitmaps, shared_prefixes, signature_blocks
 from nearcopy.operators.pairs import collapse
 
 VOCAB = ["w%d" % i for i in range(12)] + ["Cat", "cat", "a;b", "é", "x"]
@@ -221,3 +221,13 @@ def test_bitmaps_differ_in_no_more_bits_than_sets_in_shingles(spark):
             assert differing <= len(set(sets[i]) ^ set(sets[j]))
             # Unrelated sets are told apart at Jaccard 0.8, where 20 shingles may differ.
             assert differing > 20 or i == j or {i, j} == {"0", "near"}
+
+
+def test_only_shared_shingles_of_prefixes_are_shuffled(spark):
+    # Each set has the common shingles 0 to 7; only "a" and "b" share rare ones.
+    sets = {"a": [*range(8), 100, 101], "b": [*range(8), 100, 102], "c": [*range(8), 103, 104], "d": [*range(8), 105, 106]}
+    families = collapse(spark.createDataFrame(list(sets.items()), "id string, shingles array<int>"), "shingles")
+    rows = shared_prefixes(families.reps, 0.95).collect()
+    assert sorted((r["id"], r["n"], r["x"], r["place"], r["df"]) for r in rows) == [("a", 10, 100, 2, 2), ("b", 10, 100, 2, 2)]
+    links = jaccard_links(families, 0.95)
+    assert "explode(shingles" not in links._jdf.queryExecution().executedPlan().toString()
