@@ -9,6 +9,7 @@ import pytest
 
 from model import Model, bands, components, kept_lines, line_corpus
 from nearcopy.plans import diagnostics, incremental, line_jobs, quality
+from nearcopy.plans.pipeline import SimilarityRun
 
 
 @pytest.fixture(scope="module")
@@ -90,3 +91,24 @@ def test_corpus_profile(spark, tables, rows, model):
     assert row["max_docs_per_shingle"] == max(counts.values())
     texts = Counter(tuple(w) for w in docs.values())
     assert row["n_identical_texts"] == sum(n for n in texts.values() if n > 1)
+
+
+def test_estimate_errors_take_copies_together(spark):
+    # Made-up texts: 12 copies of one, 9 of a near copy, 3 of a text of its own and one text without copies.
+    base = [f"w{i}" for i in range(40)]
+    near, other = [*base[:39], "x"], [f"v{i}" for i in range(9)]
+    docs = {f"a{i}": base for i in range(12)} | {f"b{i}": near for i in range(9)} | {f"c{i}": other for i in range(3)} | {"d": [*base, "y"]}
+    frame = spark.createDataFrame([(i, len(w), w) for i, w in docs.items()], "id string, n_words int, words array<string>")
+    model = Model(docs)
+    pairs = set(model.jaccard(0.8)) | set(model.minhash(0.8))
+    exact = model.jaccard(0.0)
+    errors = [model.agreement(*pair) - exact[pair] for pair in pairs]
+    found = quality.estimate_errors(SimilarityRun(frame)).cache()
+    assert found.count() <= 6
+    got = quality.summarize_errors(found).first()
+    assert got["n_pairs"] == len(errors) == 22 * 21 // 2 + 3
+    assert got["mean_abs_error"] == pytest.approx(sum(map(abs, errors)) / len(errors))
+    assert got["max_abs_error"] == max(map(abs, errors))
+    assert (got["n_over"], got["n_under"]) == (sum(e > 0 for e in errors), sum(e < 0 for e in errors))
+    none = quality.summarize_errors(found.limit(0)).first()
+    assert tuple(none) == (0, None, None, 0, 0)
