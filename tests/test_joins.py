@@ -1,6 +1,7 @@
 """Similarity joins against the brute-force model, on small corpora made up for the test."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -229,5 +230,5 @@ def test_only_shared_shingles_of_prefixes_are_shuffled(spark):
     families = collapse(spark.createDataFrame(list(sets.items()), "id string, shingles array<int>"), "shingles")
     rows = shared_prefixes(families.reps, 0.95).collect()
     assert sorted((r["id"], r["n"], r["x"], r["place"], r["df"]) for r in rows) == [("a", 10, 100, 2, 2), ("b", 10, 100, 2, 2)]
-    links = jaccard_links(families, 0.95)
+    links = jaccard_links(replace(families, counted=True), 0.95)
     assert "explode(shingles" not in links._jdf.queryExecution().executedPlan().toString()
