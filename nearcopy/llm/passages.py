@@ -327,16 +327,31 @@ def alike(ours: np.ndarray, theirs: np.ndarray, threshold: float, least: int) ->
         yield current
 
 
+def whole_words(words: Words, stretches: pa.Array, low: np.ndarray) -> Words:
+    """The words of stretches that begin at byte ``low`` of their texts, without words that may go on outside.
+
+    Stretches that reach the end of their text have a space behind it.
+    """
+    text = np.repeat(np.arange(len(low)), np.diff(words.rows))
+    sizes = pc.binary_length(stretches).to_numpy(zero_copy_only=False)
+    whole = ((words.starts > 0) | (low[text] == 0)) & (words.ends < sizes[text])
+    rows = np.concatenate([[0], np.cumsum(whole)])[words.rows]
+    return Words(words.hashes[whole], words.starts[whole], words.ends[whole], rows)
+
+
 def _verified(threshold: float, min_words: int) -> Callable:
     least = min_words - SHINGLE + 1
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, 2):
-                # Stretches are cut at bytes and may begin inside a character; only words matter here.
-                sides = [split_words(part.column(c).cast(pa.large_binary()).view(pa.large_string())) for c in (2, 5)]
-                (ours, our_rows), (theirs, their_rows) = (shingles(s, SHINGLE) for s in sides)
                 ids, starts, of_ids, of_starts, hashes = (part.column(c).to_numpy() for c in (0, 1, 3, 4, 6))
+                # Stretches are cut at bytes, also inside characters. A passage that began there would leave half a character behind.
+                sides = [
+                    whole_words(split_words(part.column(c).cast(pa.large_binary()).view(pa.large_string())), part.column(c), low)
+                    for c, low in ((2, starts), (5, of_starts))
+                ]
+                (ours, our_rows), (theirs, their_rows) = (shingles(s, SHINGLE) for s in sides)
                 rows = []
                 for i in range(part.num_rows):
                     mine, other = ours[our_rows[i] : our_rows[i + 1]], theirs[their_rows[i] : their_rows[i + 1]]
@@ -397,8 +412,9 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     met = spark.read.parquet(stored)
 
     def stretch(start: str, end: str) -> tuple[Column, Column]:
-        low = F.greatest(F.col(start) - MARGIN, F.lit(0))
-        return low, F.substring(F.col("text").cast("binary"), (low + 1).cast("int"), (F.col(end) + MARGIN - low).cast("int"))
+        low, high = F.greatest(F.col(start) - MARGIN, F.lit(0)), F.col(end) + MARGIN
+        cut = F.substring(F.col("text").cast("binary"), (low + 1).cast("int"), (high - low).cast("int"))
+        return low, F.concat(cut, F.when(F.octet_length("text") <= high, F.lit(b" ")).otherwise(F.lit(b"")))
 
     # Both joins read the texts by id and share one shuffle of them.
     of_low, other = stretch("of_start", "of_end")

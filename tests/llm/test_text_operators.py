@@ -133,6 +133,23 @@ def test_passage_is_found_though_earlier_documents_have_its_phrases(spark):
     assert all(len(left[i].split()) == 120 for i in range(later, len(texts)))
 
 
+def test_passages_begin_and_end_with_whole_words(spark):
+    rng = random.Random(1)
+    word = lambda: "".join(rng.choices("éüaö", k=rng.randint(8, 14)))
+    texts = []
+    for _ in range(40):
+        words = [word() for _ in range(1200)]
+        for _ in range(4):  # each copy changes a few more words
+            texts.append(" ".join(words))
+            words = [word() if rng.randrange(250) == 0 else w for w in words]
+    found = repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) >= 120
+    for row in found:
+        for i, start, end in (("id", "start", "end"), ("of_id", "of_start", "of_end")):
+            text = f" {texts[row[i]]} ".encode()
+            assert text[row[start] : row[start] + 1] == text[row[end] + 1 : row[end] + 2] == b" "
+
+
 def test_every_window_finds_a_partner_if_there_is_one():
     rng = np.random.default_rng(3)
     key, ids = np.sort(rng.integers(0, 12, 400)), rng.integers(0, 30, 400)
